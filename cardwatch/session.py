@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`)."""
+    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`).
+
+    On a cluster it must be set. A local session without one gets a fresh
+    folder in the machine's temporary directory, which is shared by its tasks.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cardwatch-"))
     return root.rstrip("/")
 
 
