@@ -27,8 +27,8 @@ def to_double(c: Column | str) -> Column:
 
 def to_int(c: Column | str, type_name: str = "int") -> Column:
     """Text to a whole number, truncating a fractional part; `1e2` and overflow give NULL."""
-    digits = F.regexp_extract(_col(c), _INTEGRAL_TEXT, 1)
-    return F.when(digits != "", digits.try_cast(type_name))
+    # No match extracts '', which try_cast turns into NULL.
+    return F.regexp_extract(_col(c), _INTEGRAL_TEXT, 1).try_cast(type_name)
 
 
 def to_long(c: Column | str) -> Column:

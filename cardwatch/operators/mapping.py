@@ -29,8 +29,7 @@ def _convert(c: Column, source_type: T.DataType, target: str) -> Column:
     """Cast from the staging type. Text that is not a whole number gives NULL in an
     integer target; doubles narrow to the nearest float; other bad text gives NULL."""
     if isinstance(source_type, T.StringType) and target in ("bigint", "int"):
-        digits = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)\s*$", 1)
-        return F.when(digits != "", digits.try_cast(target))
+        return F.regexp_extract(c, r"^\s*([+-]?[0-9]+)\s*$", 1).try_cast(target)
     return c.try_cast(target)
 
 

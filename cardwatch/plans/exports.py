@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch import session
 from cardwatch.sources import csv_export, topic
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_table, spread
 
 TOPIC = "card-transactions"
 
 
 def parse_source_csv(spark: SparkSession, base: str) -> DataFrame:
-    return csv_export.parse_source_csv(read_table(spark, base, "source_csv_lines"))
+    return csv_export.parse_source_csv(spread(read_table(spark, base, "source_csv_lines")))
 
 
 def encode_json_records(spark: SparkSession, base: str) -> DataFrame:

@@ -10,13 +10,13 @@ from cardwatch.functions import casts
 from cardwatch.operators import cleaning, dimensions, fields, mapping, quality, reports, star
 from cardwatch.sources import feed as feed_source
 from cardwatch.sources import staging, warehouse
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_table, spread
 
 
 def decode_feed_records(spark: SparkSession, base: str) -> DataFrame:
     """Every landed record with its feed metadata and 52 source fields as text."""
     session.use_utc(spark)
-    return feed_source.decode_feed_records(read_table(spark, base, "txn_feed"))
+    return feed_source.decode_feed_records(spread(read_table(spark, base, "txn_feed")))
 
 
 def cleaned_rows(spark: SparkSession, base: str, device_profile: str = "staging") -> DataFrame:
@@ -68,7 +68,7 @@ def derive_location_key(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
     session.use_utc(spark)
-    return quality.quarantine_bad_records(read_table(spark, base, "txn_feed"))
+    return quality.quarantine_bad_records(spread(read_table(spark, base, "txn_feed")))
 
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:

@@ -44,12 +44,23 @@ def decode_feed_records(feed: DataFrame) -> DataFrame:
     NULL; a NULL value, or one that is not a JSON object (truncated text, an array,
     a bare scalar), gives NULL in every field.
     """
-    rec = parse_value(F.col("value"))
     meta = [c for c in schema.FEED_METADATA if c in feed.columns]
-    fields = [
-        F.when(rec[CORRUPT].isNull(), rec[h]).alias(h) for h in schema.SOURCE_HEADERS
-    ]
-    return feed.select(*meta, *fields)
+    parsed = feed.select(*meta, parsed_fields(F.col("value")))
+    corrupt = F.col(CORRUPT)
+    fields = [F.when(corrupt.isNull(), F.col(f"`{h}`")).alias(h) for h in schema.SOURCE_HEADERS]
+    return parsed.select(*meta, *fields)
+
+
+def parsed_fields(value: Column) -> Column:
+    """A generator giving the record's fields (and the corrupt-record slot) as
+    columns, one output row per input row.
+
+    A generator rather than a projection because Catalyst neither inlines it
+    into later expressions nor pushes filters on its outputs beneath it: each
+    value is parsed exactly once, after any redistribution of the raw rows,
+    even when a query filters on decoded fields.
+    """
+    return F.inline(F.array(parse_value(value)))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
