@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cardwatch import schema
 from cardwatch.operators import mapping, ordered
@@ -56,14 +55,18 @@ def upsert_merchant_lookup(lookup: DataFrame, keys: DataFrame, run_time: Column
 ORDER_MAPPING = [
     ("_ts", "_ts", "timestamp"), ("published_at", "published_at", "timestamp"),
     ("feed_partition", "feed_partition", "int"), ("feed_offset", "feed_offset", "bigint"),
+    ("lake_path", "lake_path", "string"),
 ]
+# Records tied on every ordering column (a redelivered offset) are ordered by
+# their landing file and then their attributes, so versions are deterministic.
+HISTORY_ORDER = RECORD_ORDER + ["lake_path"] + [c for c in CUSTOMER_ATTRIBUTES if c not in CUSTOMER_KEY]
 
 
 def _mapped_customers(clean: DataFrame) -> DataFrame:
     """Customer attributes in warehouse names and types, with the record order."""
     src = clean.select(
         *[_c(c) for c in schema.CUSTOMER_DIMENSION],
-        _c(schema.TIMESTAMP).alias("_ts"), "published_at", "feed_partition", "feed_offset",
+        _c(schema.TIMESTAMP).alias("_ts"), "published_at", "feed_partition", "feed_offset", "lake_path",
     )
     return mapping.apply_mapping(src, schema.CUSTOMER_MAPPING + ORDER_MAPPING, "customer_dimension")
 
@@ -102,13 +105,17 @@ def upsert_customer_dimension(clean: DataFrame, customers: DataFrame, run_time:
 def customer_dimension_history(clean: DataFrame) -> DataFrame:
     """Dated versions of each (customer_id, card_type): a version starts at the
     first record and whenever any mapped attribute differs from the previous
-    record's (NULL equal to NULL; a change back is a new version)."""
+    record's (NULL equal to NULL; a change back is a new version).
+
+    The previous record and the next version start come from
+    `ordered.neighbour_in_order`, so a very active customer is spread over
+    many tasks instead of one window partition.
+    """
     rows = _mapped_customers(clean.where(_c("Customer ID").isNotNull() & _c(schema.TIMESTAMP).isNotNull()))
     attrs = F.struct(*[F.col(c) for c in CUSTOMER_ATTRIBUTES if c not in CUSTOMER_KEY])
-    by_key = Window.partitionBy(*CUSTOMER_KEY).orderBy(*RECORD_ORDER)
-    marked = rows.withColumn("_a", attrs).withColumn("_prev", F.lag("_a").over(by_key))
+    marked = ordered.neighbour_in_order(rows.withColumn("_a", attrs), CUSTOMER_KEY, HISTORY_ORDER, "_a", "_prev")
     starts = marked.where(F.col("_prev").isNull() | ~F.col("_a").eqNullSafe(F.col("_prev")))
-    versions = starts.withColumn("valid_to", F.lead("_ts").over(by_key))
+    versions = ordered.neighbour_in_order(starts.drop("_prev"), CUSTOMER_KEY, HISTORY_ORDER, "_ts", "valid_to", following=True)
     return versions.select(
         *CUSTOMER_ATTRIBUTES,
         F.col("_ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),

@@ -165,3 +165,36 @@ def running_sums(df: DataFrame, group: str, order: str, values: dict[str, Column
     out = local.join(offsets, ["_pid", group])
     out = out.withColumns({k: F.col(f"_o_{k}") + F.col(f"_l_{k}") for k in values})
     return out.drop("_pid", *[f"_{p}_{k}" for k in values for p in ("v", "l", "o")])
+
+
+def neighbour_in_order(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                       following: bool = False) -> DataFrame:
+    """Add `out`: `value` of the previous row with the same keys in `order` order
+    (the next row when `following`), NULL for the first (last). Keys compare
+    NULL-safely.
+
+    Equivalent to `lag`/`lead` over a window partitioned by `keys`, but a key
+    holding a large share of the rows is not one task: rows are range-partitioned
+    on (keys, order), each partition takes its neighbours locally, and the first
+    row of a key in a partition takes the last value of that key in the nearest
+    earlier partition, from a table with one row per (partition, key) run.
+    """
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c).desc_nulls_last() if following else F.col(c).asc_nulls_first() for c in order]
+    ranged = df.repartitionByRange(partitions, *[F.col(k) for k in keys], *order_cols).withColumn("_pid", F.spark_partition_id())
+    run = Window.partitionBy("_pid", *keys).orderBy(*order_cols)
+    local = ranged.withColumns({out: F.lag(value).over(run), "_first": F.row_number().over(run) == 1})
+    position = F.struct(*[F.col(c) for c in order])
+    last = F.min_by(value, position) if following else F.max_by(value, position)
+    runs = ranged.groupBy("_pid", *keys).agg(last.alias("_last"))
+    carry = runs.select(
+        F.col("_pid").alias("_c_pid"), *[F.col(k).alias(f"_c_{k}") for k in keys],
+        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_pid")).alias("_carry"),
+    )
+    match = F.col("_pid") == F.col("_c_pid")
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    joined = local.join(carry, match, "left")
+    filled = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))
+    return joined.withColumn(out, filled).drop("_pid", "_first", "_carry", "_c_pid", *[f"_c_{k}" for k in keys])

@@ -345,21 +345,26 @@ SELECT merchant_name,
   k IS NULL AS is_new
 FROM names LEFT JOIN known USING (merchant_name)"""
 
+_HISTORY_ORDER = ", ".join(f"{c} NULLS FIRST" for c in [
+    "ts", "published_at", "feed_partition", "feed_offset", "lake_path", "bank_name", "birth_date",
+    "cardholder_gender", "country", "first_name", "income_bracket", "last_name", "phone_number",
+    "card_issuer_country", "cardholder_age", "card_expiration_date", "location_id_sk"])
+
 # Customer attribute versions per (customer_id, card_type).
 CUSTOMER_DIMENSION_HISTORY = f"""WITH {CLEAN_ROWS_CTE},
-m AS (SELECT {_CUSTOMER_SELECT}, {_TS} AS ts, published_at, feed_partition, feed_offset
+m AS (SELECT {_CUSTOMER_SELECT}, {_TS} AS ts, published_at, feed_partition, feed_offset, lake_path
       FROM clean WHERE "Customer ID" IS NOT NULL AND {_TS} IS NOT NULL),
 a AS (SELECT *, struct_pack(bank_name, birth_date, cardholder_gender, country, first_name, income_bracket,
         last_name, phone_number, card_issuer_country, cardholder_age, card_expiration_date, location_id_sk) AS attrs
       FROM m),
 l AS (SELECT *, lag(attrs) OVER w AS prev, row_number() OVER w AS rn FROM a
-      WINDOW w AS (PARTITION BY customer_id, card_type ORDER BY ts, published_at, feed_partition, feed_offset)),
+      WINDOW w AS (PARTITION BY customer_id, card_type ORDER BY {_HISTORY_ORDER})),
 s AS (SELECT * FROM l WHERE rn = 1 OR attrs IS DISTINCT FROM prev)
 SELECT bank_name, birth_date, card_type, cardholder_gender, country, customer_id, first_name, income_bracket,
   last_name, phone_number, card_issuer_country, cardholder_age, card_expiration_date, location_id_sk,
   ts AS valid_from,
-  lead(ts) OVER (PARTITION BY customer_id, card_type ORDER BY ts, published_at, feed_partition, feed_offset) AS valid_to,
-  lead(ts) OVER (PARTITION BY customer_id, card_type ORDER BY ts, published_at, feed_partition, feed_offset) IS NULL AS is_current
+  lead(ts) OVER (PARTITION BY customer_id, card_type ORDER BY {_HISTORY_ORDER}) AS valid_to,
+  lead(ts) OVER (PARTITION BY customer_id, card_type ORDER BY {_HISTORY_ORDER}) IS NULL AS is_current
 FROM s"""
 
 # Labelled rows per class, largest first.

@@ -3,13 +3,15 @@ metrics, the feature table and the fraud model."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schema, session
 from cardwatch.functions import geo
-from cardwatch.operators import encoding, metrics, sampling
+from cardwatch.operators import encoding, metrics, ordered, sampling, tuning
 from cardwatch.operators import model as fraud_model
 from cardwatch.sources.tables import read_table
 
@@ -140,3 +142,17 @@ def train_fraud_model(spark: SparkSession, base: str, model_path: str | None = N
         (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).cast("bigint").alias("test_rows"),
         F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"), "precision", "recall", "f1", "roc_auc",
     )
+
+
+def tune_forest(spark: SparkSession, base: str, parallelism: int = 4) -> DataFrame:
+    """Search the forest grid on the balanced training rows of `split_model_inputs`,
+    holding out a fixed fifth of them (seed 42) for validation."""
+    train, _ = split_model_inputs(spark, base)
+    marked = ordered.mark_first_n(train, _validation_size(train), sampling.SEED, "tune", "_val").checkpoint(eager=True)
+    fit_rows = marked.where(~F.col("_val")).drop("_val")
+    val_rows = marked.where(F.col("_val")).drop("_val")
+    return tuning.tune_forest(fit_rows, val_rows, parallelism=parallelism)
+
+
+def _validation_size(df: DataFrame) -> int:
+    return math.ceil(0.2 * df.count())

@@ -134,3 +134,20 @@ def test_distinct_rank(spark):
     df = spark.createDataFrame([(v,) for v in ["b", "a", "c", "a", None, "B"]], "v string")
     got = {r["value"]: r["rank"] for r in ordered.distinct_rank(df, "v").collect()}
     assert got == {"B": 0, "a": 1, "b": 2, "c": 3}
+
+
+def test_neighbour_in_order_matches_window_lag_and_lead(spark):
+    from pyspark.sql.window import Window
+    import random
+    random.seed(5)
+    # One hot key holding most rows, NULL keys, and ties in the order column.
+    rows = [("hot" if random.random() < 0.7 else random.choice(["a", "b", None]), random.randint(0, 50), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    order = ["t", "v"]
+    got = ordered.neighbour_in_order(df, ["k"], order, "v", "prev")
+    got = ordered.neighbour_in_order(got, ["k"], order, "v", "next", following=True)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.withColumn("prev", F.lag("v").over(w)).withColumn("next", F.lead("v").over(w))
+    def rows_of(frame):
+        return sorted((str(r[0]),) + tuple(r[1:]) for r in frame.select("k", "t", "v", "prev", "next").collect())
+    assert rows_of(got) == rows_of(want)
