@@ -90,3 +90,53 @@ def test_alerts_stream_equals_batch_predictions(spark):
     assert "card_number" not in alerts.columns and "email" not in alerts.columns
     again = streams.fraud_alert_stream(spark, base, model_path=model_path, run=f"{run}/alerts")
     assert again.count() == alerts.count()
+
+
+def test_score_to_star_stages_six_tables_with_predicted_flag(spark):
+    from cardwatch.sources import staging
+    base = data_dir("sf0.001")
+    run = scratch()
+    model_path = f"{run}/model"
+    training.train_fraud_model(spark, base, model_path=model_path, **SMALL_FOREST).collect()
+    folder = streams.score_to_star(spark, base, model_path=model_path, target=f"{run}/staged")
+    tables = staging.read_staging(spark, folder)
+    assert tables["transaction_fact"].count() == spark.read.parquet(f"{base}/txn_feed.parquet").count()
+    predicted = streams.predict_fraud(spark, base, model_path=model_path).where("predicted = 1").count()
+    flagged = tables["fraud_dimension"].where(F.col("`Fraud Flag`") == "true").count()
+    assert (predicted == 0) == (flagged == 0)
+
+
+def test_attach_predictions_keeps_row_count_for_repeated_ids(spark):
+    df = spark.createDataFrame([("T1", True, 1), ("T1", True, 2), ("T2", False, 3), (None, False, 4)],
+                               "`Transaction ID` string, `Fraud Flag` boolean, n int")
+    preds = spark.createDataFrame([("T1", False), ("T1", True), ("T3", True)], "`Transaction ID` string, `Predicted Fraud Flag` boolean")
+    out = {r["n"]: r["Fraud Flag"] for r in fraud_model.attach_predictions(df, preds).collect()}
+    assert out == {1: True, 2: True, 3: None, 4: None}
+
+
+def test_land_stream_partitions_by_hour_and_keeps_every_record(spark):
+    base = data_dir("sf0.001")
+    run = scratch()
+    stream = feed_source.read_feed_stream(spark, feed_source.single_file_glob(f"{base}/txn_feed.parquet"))
+    jobs.run_land_stream(stream, f"{run}/lake", f"{run}/cp", available_now=True).awaitTermination()
+    landed = spark.read.json(f"{run}/lake")
+    assert landed.count() == spark.read.parquet(f"{base}/txn_feed.parquet").count()
+    assert any(name.startswith("hour=") for name in os.listdir(f"{run}/lake"))
+
+
+def test_load_new_files_processes_each_file_once(spark):
+    run = scratch()
+    folder = f"{run}/incoming"
+    spark.createDataFrame([("a", "1")], "x string, y string").write.csv(f"{folder}/one", header=True)
+    seen = []
+
+    def write_batch(batch, batch_id):
+        seen.append(batch.count())
+
+    schema = "x string, y string"
+    opts = {"header": "true", "recursiveFileLookup": "true"}
+    jobs.run_load_new_files(spark, folder, schema, write_batch, f"{run}/cp", options=opts).awaitTermination()
+    jobs.run_load_new_files(spark, folder, schema, write_batch, f"{run}/cp", options=opts).awaitTermination()
+    spark.createDataFrame([("b", "2"), ("c", "3")], schema).write.csv(f"{folder}/two", header=True)
+    jobs.run_load_new_files(spark, folder, schema, write_batch, f"{run}/cp", options=opts).awaitTermination()
+    assert sum(seen) == 3
