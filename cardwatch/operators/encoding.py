@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch import session
 from cardwatch.functions import casts, text
 from cardwatch.operators import ordered
 
@@ -31,15 +32,38 @@ def label_encode(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
     non-NULL values (text in binary order, numbers in numeric order); NULL gets
     the number of distinct values. Output columns are `<col>_code`.
 
-    Each column's code table is built by `ordered.distinct_rank` and joined back
-    on the value; Spark broadcasts the tables that are small at run time.
+    All columns' distinct values come from one pass: each row is unpivoted into
+    (column, number, text) pairs, made distinct, and ranked per column by a
+    range-partitioned running count, so a column with many distinct values is
+    still spread over many tasks. Each column's code table is then joined back
+    on the value; adaptive execution broadcasts the tables that are small.
     """
+    types = dict(df.dtypes)
+    numeric = {c for c in cols if types[c] not in ("string",)}
+    pairs = F.inline(F.array(*[
+        F.struct(
+            F.lit(i).alias("col"),
+            (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("num"),
+            (F.lit(None).cast("string") if c in numeric else F.col(c)).alias("txt"),
+        )
+        for i, c in enumerate(cols)
+    ]))
+    values = df.select(pairs).where(F.col("num").isNotNull() | F.col("txt").isNotNull()).distinct()
+    one = F.lit(1).cast("bigint")
+    ranked = ordered.running_sums(values.withColumn("_order", F.struct("num", "txt")), "col", "_order", {"_n": one})
+    # Read ten times below: computed once.
+    codes = session.materialize(ranked.select("col", "num", "txt", (F.col("_n") - 1).cast("int").alias("code")))
     out = df.select(*[F.col(c) for c in keep], *[F.col(c) for c in cols])
-    for c in cols:
-        codes = ordered.distinct_rank(df, c)
-        n_values = codes.agg(F.count(F.lit(1)).cast("int")).scalar()
-        out = out.join(codes.withColumnRenamed("value", f"_v_{c}"), F.col(c) == F.col(f"_v_{c}"), "left")
-        out = out.withColumn(f"{c}_code", F.coalesce(F.col("rank"), n_values)).drop("rank", f"_v_{c}")
+    for i, c in enumerate(cols):
+        table = codes.where(F.col("col") == i)
+        size = table.agg(F.count(F.lit(1)).cast("int")).scalar()
+        if c in numeric:
+            table = table.select(F.col("num").alias(f"_v{i}"), F.col("code").alias(f"_c{i}"))
+            match = F.col(c).cast("double") == F.col(f"_v{i}")
+        else:
+            table = table.select(F.col("txt").alias(f"_v{i}"), F.col("code").alias(f"_c{i}"))
+            match = F.col(c) == F.col(f"_v{i}")
+        out = out.join(table, match, "left").withColumn(f"{c}_code", F.coalesce(F.col(f"_c{i}"), size)).drop(f"_v{i}", f"_c{i}")
     return out.select(*keep, *[f"{c}_code" for c in cols])
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch import session
 from cardwatch.operators import metrics
 from cardwatch.operators import model as fraud_model
 
@@ -58,8 +59,8 @@ def _vectors(fit_rows: DataFrame, val_rows: DataFrame) -> tuple[DataFrame, DataF
     ]
     fitted = Pipeline(stages=stages).fit(fit_rows)
     keep = ["features", F.col("label").cast("double").alias("label")]
-    return (fraud_model.sized_for_training(fitted.transform(fit_rows).select(*keep)).checkpoint(eager=True),
-            fitted.transform(val_rows).select(*keep).checkpoint(eager=True))
+    return (session.materialize(fraud_model.sized_for_training(fitted.transform(fit_rows).select(*keep))),
+            session.materialize(fitted.transform(val_rows).select(*keep)))
 
 
 def tune_forest(fit_rows: DataFrame, val_rows: DataFrame, grid: dict = GRID, seed: int = 42,

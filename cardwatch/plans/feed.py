@@ -136,7 +136,7 @@ def stage_history_star(spark: SparkSession, base: str, target: str | None = None
     folder), so the six writes read it instead of decoding the feed six times.
     """
     target = target or session.run_folder(spark, "staging")
-    clean = clean_transactions(spark, base).checkpoint(eager=True)
+    clean = session.materialize(clean_transactions(spark, base))
     staging.write_staging(star.build_star(clean), target, file_format)
     return target
 

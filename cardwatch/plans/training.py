@@ -106,7 +106,7 @@ def _features_with_label(fitted: PipelineModel, inputs: DataFrame) -> DataFrame:
 def split_model_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Labelled rows split 80/20, the training part balanced; both as model inputs.
     The split is checkpointed so each part is read from one materialised table."""
-    split = sampling.split_train_test(labelled(spark, base)).checkpoint(eager=True)
+    split = session.materialize(sampling.split_train_test(labelled(spark, base)))
     train = sampling.balance_classes(split.where(F.col("split") == "train").drop("split"))
     test = split.where(F.col("split") == "test").drop("split")
     return (fraud_model.model_input_from_labelled(train), fraud_model.model_input_from_labelled(test))
@@ -129,11 +129,11 @@ def train_fraud_model(spark: SparkSession, base: str, model_path: str | None = N
     """Split, balance the training rows, fit feature stages and forest, save the
     one pipeline model, and report holdout metrics in one row."""
     train, test = split_model_inputs(spark, base)
-    train = train.checkpoint(eager=True)
+    train = session.materialize(train)
     model = fraud_model.train_model(train, **{**DEFAULT_FOREST, **forest_params})
     path = model_path or session.run_folder(spark, "model")
     fraud_model.save_model(model, path)
-    preds = fraud_model.predict_fraud(fraud_model.load_model(path), test).checkpoint(eager=True)
+    preds = session.materialize(fraud_model.predict_fraud(fraud_model.load_model(path), test))
     scores = metrics.classification_metrics(preds, actual="label", predicted="predicted")
     auc = metrics.roc_auc(preds.select(F.col("label").alias("actual"), F.col("probability_fraud").alias("score")))
     train_rows = train.count()
@@ -148,7 +148,7 @@ def tune_forest(spark: SparkSession, base: str, parallelism: int = 4) -> DataFra
     """Search the forest grid on the balanced training rows of `split_model_inputs`,
     holding out a fixed fifth of them (seed 42) for validation."""
     train, _ = split_model_inputs(spark, base)
-    marked = ordered.mark_first_n(train, _validation_size(train), sampling.SEED, "tune", "_val").checkpoint(eager=True)
+    marked = session.materialize(ordered.mark_first_n(train, _validation_size(train), sampling.SEED, "tune", "_val"))
     fit_rows = marked.where(~F.col("_val")).drop("_val")
     val_rows = marked.where(F.col("_val")).drop("_val")
     return tuning.tune_forest(fit_rows, val_rows, parallelism=parallelism)
