@@ -41,15 +41,19 @@ def assign_merchant_keys(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def new_merchant_rows(keys: DataFrame, run_time: Column | None = None) -> DataFrame:
+    """Lookup rows to insert: one per new name with its fresh key (source 'feed')."""
+    loaded = run_time if run_time is not None else F.current_timestamp()
+    return keys.where("is_new").select(
+        F.col("merchant_key").alias("merchant_id"), "merchant_name", loaded.alias("loaded_at"), F.lit("feed").alias("source")
+    )
+
+
 def upsert_merchant_lookup(lookup: DataFrame, keys: DataFrame, run_time: Column | None = None) -> DataFrame:
     """The lookup after adding new names: existing rows unchanged (source
     'existing'), plus one row per new name with its fresh key (source 'feed')."""
-    loaded = run_time if run_time is not None else F.current_timestamp()
     existing = lookup.select("merchant_id", "merchant_name", "loaded_at", F.lit("existing").alias("source"))
-    added = keys.where("is_new").select(
-        F.col("merchant_key").alias("merchant_id"), "merchant_name", loaded.alias("loaded_at"), F.lit("feed").alias("source")
-    )
-    return existing.unionByName(added)
+    return existing.unionByName(new_merchant_rows(keys, run_time))
 
 
 ORDER_MAPPING = [

@@ -66,9 +66,14 @@ def derive_location_key(spark: SparkSession, base: str) -> DataFrame:
     return fields.derive_location_key(decode_feed_records(spark, base))
 
 
-def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
+def quarantine_bad_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write failing records with their reason to the quarantine table and passing
+    records, unchanged, beside it (one pass); return the quarantined rows."""
     session.use_utc(spark)
-    return quality.quarantine_bad_records(spread(read_table(spark, base, "txn_feed")))
+    target = target or session.run_folder(spark, "quarantine")
+    quality.write_by_validity(spread(read_table(spark, base, "txn_feed")), target)
+    return spark.read.parquet(f"{target}/outcome=quarantined").select(
+        "feed_partition", "feed_offset", "lake_path", "value", "reason")
 
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -195,14 +200,31 @@ def assign_merchant_keys(spark: SparkSession, base: str) -> DataFrame:
     return dimensions.assign_merchant_keys(cleaned_rows(spark, base), read_table(spark, base, "dwh_merchants"))
 
 
-def upsert_merchant_lookup(spark: SparkSession, base: str) -> DataFrame:
-    lookup = read_table(spark, base, "dwh_merchants")
-    keys = dimensions.assign_merchant_keys(cleaned_rows(spark, base), lookup)
-    return dimensions.upsert_merchant_lookup(lookup, keys)
-
-
-def upsert_customer_dimension(spark: SparkSession, base: str) -> DataFrame:
-    return dimensions.upsert_customer_dimension(cleaned_rows(spark, base), read_table(spark, base, "dwh_customers"))
+def upsert_merchant_lookup(spark: SparkSession, base: str, target: warehouse.WarehouseTarget | None = None) -> DataFrame:
+    """Insert the feed's new merchant names, with fresh keys, into the warehouse
+    merchant lookup and return the lookup. Only new rows are appended, so a rerun
+    on the same feed adds nothing. Without a target, the lookup is a copy of
+    `dwh_merchants` in the run folder."""
+    if target is None:
+        target = warehouse.WarehouseTarget(kind="path", location=session.run_folder(spark, "warehouse"))
+        seed = read_table(spark, base, "dwh_merchants")
+        target.write(seed.select("merchant_id", "merchant_name", "loaded_at", F.lit("existing").alias("source")),
+                     "merchant_dimension", "overwrite")
+    current = target.read(spark, "merchant_dimension")
+    keys = dimensions.assign_merchant_keys(cleaned_rows(spark, base), current)
+    # Materialised first: the rows to insert are computed from the table they go into.
+    target.write(session.materialize(dimensions.new_merchant_rows(keys)), "merchant_dimension", "append")
+    return target.read(spark, "merchant_dimension")
+
+
+def upsert_customer_dimension(spark: SparkSession, base: str, target: warehouse.WarehouseTarget | None = None) -> DataFrame:
+    """Merge the feed's latest customer attributes into the warehouse customer
+    table and write the merged table to `target`; returns it."""
+    target = target or warehouse.WarehouseTarget(kind="path", location=session.run_folder(spark, "warehouse"))
+    merged = dimensions.upsert_customer_dimension(cleaned_rows(spark, base), read_table(spark, base, "dwh_customers"))
+    # Materialised first, so the target may also be the table the merge read.
+    target.write(session.materialize(merged), "customer_dimension", "overwrite")
+    return target.read(spark, "customer_dimension")
 
 
 def customer_dimension_history(spark: SparkSession, base: str) -> DataFrame:

@@ -137,11 +137,14 @@ def train_fraud_model(spark: SparkSession, base: str, model_path: str | None = N
     scores = metrics.classification_metrics(preds, actual="label", predicted="predicted")
     auc = metrics.roc_auc(preds.select(F.col("label").alias("actual"), F.col("probability_fraud").alias("score")))
     train_rows = train.count()
-    return scores.withColumn("roc_auc", auc.select("auc").scalar()).select(
+    report = scores.withColumn("roc_auc", auc.select("auc").scalar()).select(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).cast("bigint").alias("test_rows"),
         F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"), "precision", "recall", "f1", "roc_auc",
     )
+    # The holdout metrics are kept next to the model they describe.
+    report.write.mode("overwrite").json(f"{path}/holdout_metrics")
+    return spark.read.schema(report.schema).json(f"{path}/holdout_metrics")
 
 
 def tune_forest(spark: SparkSession, base: str, parallelism: int = 4) -> DataFrame:

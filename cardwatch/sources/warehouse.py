@@ -24,6 +24,13 @@ class WarehouseTarget:
     properties: dict[str, str] = field(default_factory=dict)  # JDBC connection properties
     schema_name: str = "dwh"
 
+    def read(self, spark, table: str) -> DataFrame:
+        if self.kind == "catalog":
+            return spark.table(f"{self.location or self.schema_name}.{table}")
+        if self.kind == "jdbc":
+            return spark.read.jdbc(self.location, f"{self.schema_name}.{table}", properties=self.properties)
+        return spark.read.parquet(os.path.join(self.location, self.schema_name, table))
+
     def write(self, df: DataFrame, table: str, mode: str) -> None:
         if self.kind == "catalog":
             df.write.mode(mode).saveAsTable(f"{self.location or self.schema_name}.{table}")

@@ -163,3 +163,22 @@ def test_upserts_and_merchant_keys(spark):
     assert merged.count() == 5
     again = dimensions.upsert_merchant_lookup(merged.drop("source"), dimensions.assign_merchant_keys(clean, merged.drop("source")))
     assert again.where("source = 'feed'").count() == 0
+
+
+def test_upsert_merchant_lookup_job_is_idempotent(spark):
+    base = data_dir("sf0.001")
+    target = warehouse.WarehouseTarget(kind="path", location=scratch())
+    lookup = spark.read.parquet(f"{base}/dwh_merchants.parquet")
+    target.write(lookup.withColumn("source", F.lit("existing")), "merchant_dimension", "overwrite")
+    first = feed.upsert_merchant_lookup(spark, base, target=target).count()
+    second = feed.upsert_merchant_lookup(spark, base, target=target).count()
+    assert first == second >= lookup.count()
+
+
+def test_quarantine_job_writes_both_outcomes(spark):
+    base = data_dir("odd")
+    target = scratch() + "/q"
+    bad = feed.quarantine_bad_records(spark, base, target=target)
+    passed = spark.read.parquet(f"{target}/outcome=passed")
+    assert bad.count() + passed.count() == spark.read.parquet(f"{base}/txn_feed.parquet").count()
+    assert passed.where("reason IS NOT NULL").count() == 0
