@@ -137,11 +137,13 @@ def map_fact_table(spark: SparkSession, base: str) -> DataFrame:
 def stage_history_star(spark: SparkSession, base: str, target: str | None = None, file_format: str = "csv") -> str:
     """Clean the whole feed and write the six staging tables; returns their folder.
 
-    The cleaned feed is checkpointed once (a table in the shared checkpoint
-    folder), so the six writes read it instead of decoding the feed six times.
+    The row-wise cleaned feed is written once to the shared checkpoint folder,
+    so the means and the six writes read it instead of decoding the feed again.
     """
     target = target or session.run_folder(spark, "staging")
-    clean = session.materialize(clean_transactions(spark, base))
+    # The feed is decoded and cleaned once; the coordinate means and the six
+    # tables then read the materialised rows.
+    clean = cleaning.impute_mean(session.materialize(cleaned_rows(spark, base)))
     staging.write_staging(star.build_star(clean), target, file_format)
     return target
 

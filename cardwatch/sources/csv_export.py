@@ -3,9 +3,9 @@
 Exports are stored line by line (file_name, line_no, line). A quoted field may
 hold a line break, so a record can span several lines. A line ends a record
 when the number of double quotes from the start of the file through that line is
-even; the running counts are computed with `ordered.running_sums`, so one huge
-file is still spread over many tasks. Lines are then grouped per record (a few
-lines each), parsed with Spark's CSV parser and matched to the file's header.
+even; lines are range-partitioned on (file, line), so one huge file is still
+spread over many tasks. Records are parsed with Spark's CSV parser and matched
+to the file's header.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from cardwatch import schema
-from cardwatch.operators import ordered
 
 # Fields parsed per record; more than the headers so a file may add columns.
 MAX_FIELDS = 64
@@ -44,20 +44,53 @@ def _fields(record: Column) -> Column:
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """One row per CSV record: file_name, record (0 is the header line) and text."""
-    lines = lines.dropDuplicates(["file_name", "line_no"])
-    odd = (_quote_count(F.col("line")) % 2).cast("bigint")
-    with_parity = ordered.running_sums(lines, "file_name", "line_no", {"_quotes": odd})
-    ends = ((F.col("_quotes") % 2) == 0).cast("bigint")
-    with_ends = ordered.running_sums(with_parity.withColumn("_end", ends), "file_name", "line_no", {"_ends": F.col("_end")})
-    numbered = with_ends.withColumn("record", F.col("_ends") - F.col("_end"))
-    grouped = numbered.groupBy("file_name", "record").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
-    )
-    return grouped.select(
-        "file_name", "record",
-        F.array_join(F.transform("_lines", lambda s: s["line"]), "\n").alias("text"),
+    """One row per CSV record: file_name, record (0 is the header line) and text.
+
+    One range-partitioned pass over the lines. Whether a line ends a record
+    depends on the quote parity carried in from earlier partitions of its file,
+    so each partition counts record ends under both possible carries; a table
+    with one row per (partition, file) then resolves the real carries in file
+    order. Only lines of records that span several lines are grouped (a small
+    shuffle); single-line records need no grouping.
+    """
+    spark = lines.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
+        "_odd", (_quote_count(F.col("line")) % 2).cast("int"))
+    ranged = lines.repartitionByRange(partitions, "file_name", "line_no").withColumn("_pid", F.spark_partition_id())
+    run = Window.partitionBy("_pid", "file_name").orderBy("line_no")
+    upto = run.rowsBetween(Window.unboundedPreceding, 0)
+    before = run.rowsBetween(Window.unboundedPreceding, -1)
+    # Local quote parity through this line; the line ends a record when the
+    # parity carried in plus this one is even: e0 with an even carry, e1 with an odd one.
+    local = ranged.withColumn("_par", (F.sum("_odd").over(upto) % 2).cast("int"))
+    local = local.withColumns({"_e0": (F.col("_par") == 0).cast("int"), "_e1": (F.col("_par") == 1).cast("int")})
+    local = local.withColumns({
+        "_b0": F.coalesce(F.sum("_e0").over(before), F.lit(0)),
+        "_b1": F.coalesce(F.sum("_e1").over(before), F.lit(0)),
+    })
+    runs = ranged.groupBy("_pid", "file_name").agg(
+        (F.sum("_odd") % 2).cast("int").alias("_rpar"), F.count(F.lit(1)).alias("_rows"),
     )
+    # Ends per run under each carry need the run's own parity pattern: counted locally.
+    run_ends = local.groupBy("_pid", "file_name").agg(F.sum("_e0").alias("_n0"), F.sum("_e1").alias("_n1"))
+    in_file = Window.partitionBy("file_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carries = runs.join(run_ends, ["_pid", "file_name"]).withColumn(
+        "_cpar", (F.coalesce(F.sum("_rpar").over(in_file), F.lit(0)) % 2).cast("int"))
+    carries = carries.withColumn("_nact", F.when(F.col("_cpar") == 0, F.col("_n0")).otherwise(F.col("_n1")))
+    carries = carries.withColumn("_cends", F.coalesce(F.sum("_nact").over(in_file), F.lit(0))).select(
+        "_pid", "file_name", "_cpar", "_cends")
+    rows = local.join(carries, ["_pid", "file_name"])
+    even_carry = F.col("_cpar") == 0
+    record = F.col("_cends") + F.when(even_carry, F.col("_b0")).otherwise(F.col("_b1"))
+    parity_through = (F.col("_cpar") + F.col("_par")) % 2
+    single = (F.col("_odd") == 0) & (parity_through == 0)
+    numbered = rows.select("file_name", "line_no", "line", record.alias("record"), single.alias("_single"))
+    whole = numbered.where("_single").select("file_name", "record", F.col("line").alias("text"))
+    pieces = numbered.where(~F.col("_single")).groupBy("file_name", "record").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+    joined = pieces.select("file_name", "record", F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"))
+    return whole.unionByName(joined)
 
 
 def parse_source_csv(lines: DataFrame) -> DataFrame:

@@ -116,3 +116,27 @@ def test_published_records_parse_back_to_cells(spark):
     for r in encoded.collect():
         obj = json.loads(r["value"])
         assert all(obj.get(h) == r[h] for h in obj)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_csv_records_match_a_whole_file_parse(spark, folder):
+    import csv
+    import io
+    from cardwatch import schema
+
+    base = data_dir(folder)
+    lines = spark.read.parquet(f"{base}/source_csv_lines.parquet").dropDuplicates(["file_name", "line_no"]).collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    expected = {}
+    for name, rows in files.items():
+        text = "\n".join(line for _, line in sorted(rows))
+        parsed = [rec for rec in csv.reader(io.StringIO(text, newline=""))]
+        header, records = parsed[0], [rec for rec in parsed[1:] if rec]
+        for i, rec in enumerate(records, start=1):
+            cells = dict(zip(header, rec))
+            expected[(name, i)] = tuple(cells.get(h) for h in schema.SOURCE_HEADERS)
+    got = {(r["file_name"], r["record_no"]): tuple(r[h] for h in schema.SOURCE_HEADERS)
+           for r in exports.parse_source_csv(spark, base).collect()}
+    assert got == expected
