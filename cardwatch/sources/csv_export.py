@@ -33,14 +33,22 @@ def _field_count(record: Column) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
-def _fields(record: Column) -> Column:
-    """The record's cells as an array; unquoted empty cells are '' and cells past
-    the end of a short record are NULL."""
-    parsed = F.from_csv(record, _FIELDS_SCHEMA.simpleString(), _CSV_OPTIONS)
-    n = _field_count(record)
-    return F.array(*[
-        F.when(F.lit(i) < n, F.coalesce(parsed[f"c{i}"], F.lit(""))) for i in range(MAX_FIELDS)
+def with_cells(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add `out`, the cells of CSV record `text` as an array: unquoted empty cells
+    are '' and cells past the end of a short record are NULL.
+
+    The record is parsed once per row by a generator, which Catalyst does not
+    inline into the per-cell expressions below.
+    """
+    record = F.col(text)
+    parsed = df.select("*", F.inline(F.array(F.struct(
+        F.from_csv(record, _FIELDS_SCHEMA.simpleString(), _CSV_OPTIONS).alias("_p"),
+        _field_count(record).alias("_n"),
+    ))))
+    cells = F.array(*[
+        F.when(F.lit(i) < F.col("_n"), F.coalesce(F.col("_p")[f"c{i}"], F.lit(""))) for i in range(MAX_FIELDS)
     ])
+    return parsed.withColumn(out, cells).drop("_p", "_n")
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -101,9 +109,9 @@ def parse_source_csv(lines: DataFrame) -> DataFrame:
     gives NULL. Blank records are skipped.
     """
     records = assemble_records(lines)
-    headers = records.where(F.col("record") == 0).select("file_name", _fields(F.col("text")).alias("_header"))
-    data = records.where((F.col("record") > 0) & (F.col("text") != ""))
-    joined = data.join(headers, "file_name", "left").withColumn("_cells", _fields(F.col("text")))
+    headers = with_cells(records.where(F.col("record") == 0), "text", "_header").select("file_name", "_header")
+    data = with_cells(records.where((F.col("record") > 0) & (F.col("text") != "")), "text", "_cells")
+    joined = data.join(headers, "file_name", "left")
     cols = [
         F.get(F.col("_cells"), F.array_position(F.col("_header"), F.lit(h)).cast("int") - 1).alias(h)
         for h in schema.SOURCE_HEADERS
