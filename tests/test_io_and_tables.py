@@ -182,3 +182,24 @@ def test_quarantine_job_writes_both_outcomes(spark):
     passed = spark.read.parquet(f"{target}/outcome=passed")
     assert bad.count() + passed.count() == spark.read.parquet(f"{base}/txn_feed.parquet").count()
     assert passed.where("reason IS NOT NULL").count() == 0
+
+
+def test_json_lake_and_training_csv_readers(spark):
+    from cardwatch.sources import lake
+    root = scratch()
+    feed_df = spark.read.parquet(f"{data_dir('sf0.001')}/txn_feed.parquet").where("value IS NOT NULL")
+    feed_df.select("value").write.text(f"{root}/lake/2024/01/02/03")
+    landed = lake.read_json_lake(spark, f"{root}/lake/" + lake.HISTORY_GLOB)
+    assert landed.count() == feed_df.count()
+    assert len(landed.columns) == len(schema.SOURCE_HEADERS) + 1
+    labelled = spark.read.parquet(f"{data_dir('sf0.001')}/labelled_txns.parquet").select("transaction_id", "transaction_amount")
+    labelled.write.option("header", "true").csv(f"{root}/train")
+    back = lake.read_training_csv(spark, f"{root}/train")
+    assert back.count() == labelled.count() and dict(back.dtypes)["transaction_amount"] == "double"
+
+
+def test_fraud_summary_by_any_attributes(spark):
+    from cardwatch.operators import reports
+    clean = feed.cleaned_rows(spark, data_dir("sf0.001"))
+    out = reports.fraud_summary(clean, ["Currency", "Card Type"])
+    assert out.agg(F.sum("transactions")).first()[0] == clean.count()
