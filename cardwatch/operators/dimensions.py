@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch import schema
+from cardwatch import schema, session
 from cardwatch.operators import mapping, ordered
 
 CUSTOMER_KEY = ["customer_id", "card_type"]
@@ -90,10 +90,14 @@ def upsert_customer_dimension(clean: DataFrame, customers: DataFrame, run_time:
     """The customer table after merging the feed's latest attributes.
 
     Rows whose (customer_id, card_type) is in the feed are replaced by the
-    feed's latest row; new keys are inserted; other rows stay as they are.
+    feed's latest row; new keys are inserted; other rows stay as they are,
+    repeats included. The feed's latest rows (one per key) are materialised
+    once and used twice, as anti-join keys and as inserted rows, so the feed is
+    decoded once; a key repeated many times in the existing table is a skewed
+    anti-join side, which adaptive execution splits.
     """
     loaded = run_time if run_time is not None else F.current_timestamp()
-    feed = latest_customers(clean)
+    feed = session.materialize(latest_customers(clean))
     keys = feed.select(*[F.col(k).alias(f"_f_{k}") for k in CUSTOMER_KEY])
     match = None
     for k in CUSTOMER_KEY:

@@ -203,3 +203,21 @@ def test_fraud_summary_by_any_attributes(spark):
     clean = feed.cleaned_rows(spark, data_dir("sf0.001"))
     out = reports.fraud_summary(clean, ["Currency", "Card Type"])
     assert out.agg(F.sum("transactions")).first()[0] == clean.count()
+
+
+def test_upsert_customer_dimension_semantics(spark):
+    from datetime import datetime
+    base = data_dir("sf0.001")
+    clean = feed.cleaned_rows(spark, base)
+    latest = dimensions.latest_customers(clean)
+    feed_keys = {(r["customer_id"], r["card_type"]) for r in latest.collect()}
+    some = sorted(feed_keys, key=str)[0]
+    existing_schema = spark.read.parquet(f"{base}/dwh_customers.parquet").schema
+    row = {f.name: None for f in existing_schema}
+    old = dict(row, customer_id=some[0], card_type=some[1], first_name="Old", loaded_at=datetime(2023, 1, 1))
+    other = dict(row, customer_id="NOT-IN-FEED", card_type=None, first_name="Keep", loaded_at=datetime(2023, 1, 1))
+    existing = spark.createDataFrame([old, old, other, other], existing_schema)
+    merged = dimensions.upsert_customer_dimension(clean, existing).collect()
+    assert sum(1 for r in merged if r["customer_id"] == "NOT-IN-FEED" and r["source"] == "existing") == 2
+    assert not any(r["first_name"] == "Old" for r in merged)
+    assert sum(1 for r in merged if r["source"] == "feed") == len(feed_keys)
