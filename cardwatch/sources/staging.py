@@ -10,6 +10,7 @@ coalesce); readers take every file under the folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,8 +28,12 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_staging(tables: dict[str, DataFrame], base: str, file_format: str = "csv", mode: str = "overwrite") -> None:
-    for name, df in tables.items():
+def write_staging(tables: dict[str, DataFrame], base: str, file_format: str = "csv", mode: str = "overwrite",
+                  concurrent: int = 6) -> None:
+    """Write each table to `base/<name>`. The writes are independent Spark jobs,
+    submitted together so small dimensions run beside the large fact table."""
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         writer = df.write.mode(mode)
         target = os.path.join(base, name)
         if file_format == "csv":
@@ -36,6 +41,9 @@ def write_staging(tables: dict[str, DataFrame], base: str, file_format: str = "c
         else:
             writer.format(file_format).save(target)
 
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        list(pool.map(write, tables.items()))
+
 
 def read_staging_table(spark: SparkSession, base: str, name: str, file_format: str = "csv") -> DataFrame:
     """One staging table; CSV is read as text in staging column order."""
