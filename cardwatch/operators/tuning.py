@@ -70,6 +70,8 @@ def tune_forest(fit_rows: DataFrame, val_rows: DataFrame, grid: dict = GRID, see
     split and leaf, with no depth limit counting as the largest depth)."""
     spark: SparkSession = fit_rows.sparkSession
     fit_vec, val_vec = _vectors(fit_rows, val_rows)
+    # Concurrent fits share the executors' task slots, so the per-task budget holds.
+    memory_mb = fraud_model.forest_memory_mb(spark)
     points = grid_points(grid)
     settings = sorted({forest_settings(p) for p in points})
 
@@ -77,7 +79,7 @@ def tune_forest(fit_rows: DataFrame, val_rows: DataFrame, grid: dict = GRID, see
         trees, depth, leaf, subset = setting
         forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
                                         minInstancesPerNode=leaf, featureSubsetStrategy=subset, seed=seed,
-                                        maxMemoryInMB=fraud_model.FOREST_MEMORY_MB)
+                                        maxMemoryInMB=memory_mb)
         preds = forest.fit(fit_vec).transform(val_vec).select(
             F.col("label").cast("int").alias("actual"), F.col("prediction").cast("int").alias("predicted"))
         return setting, metrics.classification_metrics(preds).first()["f1"]

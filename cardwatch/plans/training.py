@@ -105,11 +105,14 @@ def _features_with_label(fitted: PipelineModel, inputs: DataFrame) -> DataFrame:
 
 def split_model_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Labelled rows split 80/20, the training part balanced; both as model inputs.
-    The split is checkpointed so each part is read from one materialised table."""
+    The split and the balanced training rows are materialised in the shared
+    checkpoint folder, so each is computed once."""
     split = session.materialize(sampling.split_train_test(labelled(spark, base)))
     train = sampling.balance_classes(split.where(F.col("split") == "train").drop("split"))
     test = split.where(F.col("split") == "test").drop("split")
-    return (fraud_model.model_input_from_labelled(train), fraud_model.model_input_from_labelled(test))
+    # The balanced rows are read by every stage fit and by later draws: materialised once.
+    return (session.materialize(fraud_model.model_input_from_labelled(train)),
+            fraud_model.model_input_from_labelled(test))
 
 
 def train_forest(spark: SparkSession, base: str, **forest_params) -> DataFrame:
@@ -129,7 +132,6 @@ def train_fraud_model(spark: SparkSession, base: str, model_path: str | None = N
     """Split, balance the training rows, fit feature stages and forest, save the
     one pipeline model, and report holdout metrics in one row."""
     train, test = split_model_inputs(spark, base)
-    train = session.materialize(train)
     model = fraud_model.train_model(train, **{**DEFAULT_FOREST, **forest_params})
     path = model_path or session.run_folder(spark, "model")
     fraud_model.save_model(model, path)
