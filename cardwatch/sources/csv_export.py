@@ -63,9 +63,14 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
-        "_odd", (_quote_count(F.col("line")) % 2).cast("int"))
-    ranged = lines.repartitionByRange(partitions, "file_name", "line_no").withColumn("_pid", F.spark_partition_id())
+    # Copies of a line share (file, line), so range partitioning already puts
+    # them together: de-duplicating after it needs no shuffle of its own.
+    ranged = (
+        lines.repartitionByRange(partitions, "file_name", "line_no")
+        .dropDuplicates(["file_name", "line_no"])
+        .withColumn("_odd", (_quote_count(F.col("line")) % 2).cast("int"))
+        .withColumn("_pid", F.spark_partition_id())
+    )
     run = Window.partitionBy("_pid", "file_name").orderBy("line_no")
     upto = run.rowsBetween(Window.unboundedPreceding, 0)
     before = run.rowsBetween(Window.unboundedPreceding, -1)
