@@ -448,3 +448,22 @@ def _scale_sql() -> str:
 
 # Population z-scores of five numeric columns.
 SCALE_POPULATION = _scale_sql()
+
+
+# Every landed record with its 52 fields as text.
+DECODE_FEED_RECORDS = f"WITH {DECODED_FEED_CTE}\nSELECT * FROM decoded"
+
+# Cleaned records with coordinate gaps filled.
+CLEAN_TRANSACTIONS = f"WITH {CLEAN_FILLED_CTE}\nSELECT * FROM filled"
+
+
+def _distinct_sql(cols: list[str], source: str = "clean", cte: str = CLEAN_ROWS_CTE) -> str:
+    return f"WITH {cte}\nSELECT DISTINCT {', '.join(_q(c) for c in cols)} FROM {source}"
+
+
+# Staging dimensions (distinct over the whole row) and the fact rows.
+CUSTOMER_DIMENSION = _distinct_sql(schema.CUSTOMER_DIMENSION)
+LOCATION_DIMENSION = _distinct_sql(schema.LOCATION_DIMENSION, "filled", CLEAN_FILLED_CTE)
+FRAUD_DIMENSION = _distinct_sql(schema.FRAUD_DIMENSION)
+MERCHANT_DIMENSION = _distinct_sql(schema.MERCHANT_DIMENSION)
+TRANSACTION_FACT = f"WITH {CLEAN_ROWS_CTE}\nSELECT {', '.join(_q(c) for c in schema.TRANSACTION_FACT)} FROM clean"

@@ -32,6 +32,13 @@ CASES = {
     "merchants_missing_from_warehouse": (feed.merchants_missing_from_warehouse, reference_sql.MERCHANTS_MISSING_FROM_WAREHOUSE),
     "assign_merchant_keys": (feed.assign_merchant_keys, reference_sql.ASSIGN_MERCHANT_KEYS),
     "customer_dimension_history": (feed.customer_dimension_history, reference_sql.CUSTOMER_DIMENSION_HISTORY),
+    "decode_feed_records": (feed.decode_feed_records, reference_sql.DECODE_FEED_RECORDS),
+    "clean_transactions": (feed.clean_transactions, reference_sql.CLEAN_TRANSACTIONS),
+    "customer_dimension": (feed.customer_dimension, reference_sql.CUSTOMER_DIMENSION),
+    "location_dimension": (feed.location_dimension, reference_sql.LOCATION_DIMENSION),
+    "fraud_dimension": (feed.fraud_dimension, reference_sql.FRAUD_DIMENSION),
+    "merchant_dimension": (feed.merchant_dimension, reference_sql.MERCHANT_DIMENSION),
+    "transaction_fact": (feed.transaction_fact, reference_sql.TRANSACTION_FACT),
     "class_counts": (training.class_counts, reference_sql.CLASS_COUNTS),
     "filter_labelled_class": (training.filter_labelled_class, reference_sql.FILTER_LABELLED_CLASS),
     "confusion_matrix": (training.confusion_matrix, reference_sql.CONFUSION_MATRIX),
