@@ -24,6 +24,7 @@ def feed_rows(spark, values):
 
 
 def test_decode_keeps_every_record_and_blanks_undecodable_ones(spark):
+    # Made-up records for the test; the second and fourth are deliberately malformed.
     values = ['{"Transaction ID": "T1", "Latitude": "1.5", "Card Present": "Y"}', '{"Transaction ID": "T2"', None, "[1, 2]"]
     out = decode_feed_records(feed_rows(spark, values)).orderBy("feed_offset").collect()
     assert [r["Transaction ID"] for r in out] == ["T1", None, None, None]
@@ -76,6 +77,7 @@ def test_staging_csv_round_trip_keeps_text(spark):
 
 
 def test_parse_source_csv_handles_multiline_quotes_and_header_order(spark):
+    # Made-up export lines for the test, with a quoted line break and doubled quotes.
     header = 'Transaction ID,"Transaction Notes",Currency'
     lines = [
         ("a.csv", 1, header),
