@@ -211,7 +211,7 @@ def upsert_merchant_lookup(spark: SparkSession, base: str, target: warehouse.War
         target = warehouse.WarehouseTarget(kind="path", location=session.run_folder(spark, "warehouse"))
         seed = read_table(spark, base, "dwh_merchants")
         target.write(seed.select("merchant_id", "merchant_name", "loaded_at", F.lit("existing").alias("source")),
-                     "merchant_dimension", "overwrite")
+                     "merchant_dimension", "errorifexists")
     current = target.read(spark, "merchant_dimension")
     keys = dimensions.assign_merchant_keys(cleaned_rows(spark, base), current)
     # Materialised first: the rows to insert are computed from the table they go into.
@@ -219,13 +219,16 @@ def upsert_merchant_lookup(spark: SparkSession, base: str, target: warehouse.War
     return target.read(spark, "merchant_dimension")
 
 
-def upsert_customer_dimension(spark: SparkSession, base: str, target: warehouse.WarehouseTarget | None = None) -> DataFrame:
+def upsert_customer_dimension(spark: SparkSession, base: str, target: warehouse.WarehouseTarget | None = None,
+                              mode: str = "errorifexists") -> DataFrame:
     """Merge the feed's latest customer attributes into the warehouse customer
-    table and write the merged table to `target`; returns it."""
+    table and write the merged table to `target`; returns it. Replacing an
+    existing target table needs `mode="overwrite"`; by default the write fails
+    if the table exists."""
     target = target or warehouse.WarehouseTarget(kind="path", location=session.run_folder(spark, "warehouse"))
     merged = dimensions.upsert_customer_dimension(cleaned_rows(spark, base), read_table(spark, base, "dwh_customers"))
     # Materialised first, so the target may also be the table the merge read.
-    target.write(session.materialize(merged), "customer_dimension", "overwrite")
+    target.write(session.materialize(merged), "customer_dimension", mode)
     return target.read(spark, "customer_dimension")
 
 

@@ -145,7 +145,7 @@ def train_fraud_model(spark: SparkSession, base: str, model_path: str | None = N
         F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"), "precision", "recall", "f1", "roc_auc",
     )
     # The holdout metrics are kept next to the model they describe.
-    report.write.mode("overwrite").json(f"{path}/holdout_metrics")
+    report.write.json(f"{path}/holdout_metrics")
     return spark.read.schema(report.schema).json(f"{path}/holdout_metrics")
 
 

@@ -28,7 +28,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_staging(tables: dict[str, DataFrame], base: str, file_format: str = "csv", mode: str = "overwrite",
+def write_staging(tables: dict[str, DataFrame], base: str, file_format: str = "csv", mode: str = "errorifexists",
                   concurrent: int = 6) -> None:
     """Write each table to `base/<name>`. The writes are independent Spark jobs,
     submitted together so small dimensions run beside the large fact table."""
