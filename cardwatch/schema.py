@@ -1,8 +1,8 @@
 """Column names, cast rules and table layouts of the transaction data.
 
-The values in this module are the contract between the producer, the cleaning
-job, the staging star schema and the warehouse; they are stated here once and
-every job reads them from here.
+The producer, the cleaning job, the staging star schema and the warehouse all
+rely on these names and types; they are stated here once and every job reads
+them from here.
 """
 
 from __future__ import annotations
