@@ -223,3 +223,13 @@ def test_upsert_customer_dimension_semantics(spark):
     assert sum(1 for r in merged if r["customer_id"] == "NOT-IN-FEED" and r["source"] == "existing") == 2
     assert not any(r["first_name"] == "Old" for r in merged)
     assert sum(1 for r in merged if r["source"] == "feed") == len(feed_keys)
+
+
+def test_staging_write_keeps_existing_data_unless_asked(spark):
+    base = scratch()
+    df = spark.createDataFrame([("a", "1")], "`Merchant Name` string, `Merchant ID` string")
+    staging.write_staging({"merchant_dimension": df}, base)
+    with pytest.raises(Exception):
+        staging.write_staging({"merchant_dimension": df}, base)
+    staging.write_staging({"merchant_dimension": df}, base, mode="overwrite")
+    assert staging.read_staging_table(spark, base, "merchant_dimension").count() == 1

@@ -140,3 +140,9 @@ def test_load_new_files_processes_each_file_once(spark):
     spark.createDataFrame([("b", "2"), ("c", "3")], schema).write.csv(f"{folder}/two", header=True)
     jobs.run_load_new_files(spark, folder, schema, write_batch, f"{run}/cp", options=opts).awaitTermination()
     assert sum(seen) == 3
+
+
+def test_forest_memory_budget_is_bounded(spark):
+    assert fraud_model._memory_mb("8g") == 8192
+    assert fraud_model._memory_mb("512m") == 512
+    assert 16 <= fraud_model.forest_memory_mb(spark) <= fraud_model.FOREST_MEMORY_MB
