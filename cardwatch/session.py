@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -46,11 +47,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cardwatch/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` once to the shared checkpoint folder and read it back, cutting
-    its lineage: reused results are computed once, and a lost executor costs a
-    re-read instead of a recomputation."""
-    root = checkpoint_root(df.sparkSession)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, job: str = "stored") -> DataFrame:
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
+
+    Reused results are computed once, each reader takes only the columns it needs,
+    row-to-partition labels stay as they were written, and a lost executor costs a
+    re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    # The plan runs once, so its shuffle files can go as soon as the result is written.
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(folder)
