@@ -26,16 +26,16 @@ from cardwatch.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75  # per cent
-BANDS, ROWS = 32, 4
-BINS = BANDS * ROWS
+BANDS, ROWS = 40, 5
+BINS = 256  # a power of two, at least BANDS * ROWS
 # Sets up to this size meet by their rarest shingles; a linked partner is at most a third larger.
-SMALL_SET = 64
+SMALL_SET = 128
 # Growth of the number of centres per bucket from one round to the next.
 MORE_CENTRES = 6
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _random = np.random.default_rng(20240501)
-BORROW_ORDER = np.argsort(np.argsort(_random.random((BINS, BINS)), axis=1), axis=1)
+BORROW_ORDER = np.argsort(np.argsort(_random.random((BINS, BINS)), axis=1), axis=1).astype(np.int16)
 PLACES = _random.integers(1, 1 << 63, SHINGLE_WORDS, dtype=U64) | U64(1)
 ROW_FACTORS = _random.integers(1, 1 << 63, ROWS, dtype=U64) | U64(1)
 
@@ -62,7 +62,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     full, first = np.unique(bins, return_index=True)
     signature = shingles[first][BORROW_ORDER[:, full].argmin(axis=1)]
     signature[full] = shingles[first]
-    bands = (signature.reshape(BANDS, ROWS) * ROW_FACTORS).sum(axis=1, dtype=U64)
+    bands = (signature[: BANDS * ROWS].reshape(BANDS, ROWS) * ROW_FACTORS).sum(axis=1, dtype=U64)
     return mix(bands + np.arange(1, BANDS + 1, dtype=U64))
 
 
@@ -145,13 +145,20 @@ def link_documents(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     rows = materialize(buckets.join(shared, "key"), "buckets")
     # A document that meets many others is likely to be the one that they were made from.
     met = rows.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    rows = materialize(
-        rows.drop("n").join(met, "doc_id").withColumn("component_id", F.col("doc_id")), "buckets"
-    )
+    rows = materialize(rows.drop("n").join(met, "doc_id"), "buckets")
     ids = rows.select("doc_id").distinct()
     sets = materialize(shingle_sets(_texts(docs).join(ids, "doc_id", "left_semi")), "shingle_sets")
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    compared, labels, centres = links, links.toDF("doc_id", "component_id"), 1
+    # First every document meets the most central one of all its buckets, which joins most groups.
+    centre = rows.groupBy("key").agg(F.max(F.struct("met", "doc_id")).alias("centre"))
+    compared = materialize(
+        rows.join(materialize(centre, "stars"), "key").groupBy("doc_id").agg(F.max("centre")["doc_id"].alias("centre"))
+        .where("doc_id != centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+        .distinct(),
+        "pairs",
+    )
+    links = materialize(confirm(compared, sets), "links")
+    labels, centres = connected_components(links), 1
+    rows = _still_open(rows, labels)
     while not rows.isEmpty():
         by_rank = Window.partitionBy("key").orderBy(F.desc("met"), "doc_id")
         stars = materialize(
@@ -171,21 +178,24 @@ def link_documents(docs: DataFrame, keyed: DataFrame) -> DataFrame:
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
-        # What is left: documents that were no centre, in buckets with several components.
-        left = (
-            rows.drop("component_id")
-            .join(stars.select("key", F.col("centre").alias("doc_id")), ["key", "doc_id"], "left_anti")
-            .join(labels, "doc_id", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        )
-        several = left.groupBy("key").agg(
-            F.min("component_id").alias("low"), F.max("component_id").alias("high")
-        ).where("low < high").select("key")
-        rows = materialize(left.join(several, "key", "left_semi"), "buckets")
+        # A centre has met its whole bucket, so only the others stay.
+        met_all = stars.select("key", F.col("centre").alias("doc_id"))
+        rows = _still_open(rows.join(met_all, ["key", "doc_id"], "left_anti"), labels)
         centres *= MORE_CENTRES
     return labels
 
 
+def _still_open(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of buckets whose documents lie in several components."""
+    labelled = rows.drop("component_id").join(labels, "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id")
+    )
+    several = labelled.groupBy("key").agg(
+        F.min("component_id").alias("low"), F.max("component_id").alias("high")
+    ).where("low < high").select("key")
+    return materialize(labelled.join(several, "key", "left_semi"), "buckets")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
 

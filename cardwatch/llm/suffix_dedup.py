@@ -6,11 +6,11 @@ bytes. The rule here is a cover: of the 27 triples of 8-byte words that start in
 
 1. sample, hash and group the triples of all texts, and drop those that only one
    document has: no repeated passage holds them;
-2. attach every other suffix to the sampled triple of its first 50 bytes, as an offset
-   into a short segment around it; equal segments are settled together, whatever
-   their number;
-3. order the suffixes of the remaining different segments by their first 50 bytes and
-   compare equal neighbours, to find the smallest document that has them.
+2. cut what is left into phrases where the sampled triples say so; equal phrases are
+   settled together, whatever their number, and only the first document's go on;
+3. attach every suffix in them to the sampled triple of its first 50 bytes, order the
+   suffixes by those bytes and compare equal neighbours, to find the smallest document
+   that has them.
 
 Only whole strings of 50 bytes matter, so suffixes are never ordered beyond them.
 """
@@ -31,6 +31,7 @@ from cardwatch.session import materialize
 MIN_BYTES = 50
 TRIPLE = 3 * 8
 COVER = MIN_BYTES - TRIPLE + 1
+CUT_MASK = 3
 
 
 def sliding(values: np.ndarray, size: int, pick: Callable) -> np.ndarray:
@@ -61,23 +62,35 @@ class Suffixes:
     def sampled(self) -> np.ndarray:
         return np.unique(self.lowest[np.append(True, self.lowest[1:] != self.lowest[:-1])])
 
-    def segments(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, number of suffixes and triple of each segment whose triple occurs in
-        several documents; `repeated` has those triples, sorted."""
-        found = np.minimum(np.searchsorted(repeated, self.lowest), len(repeated) - 1)
-        open_at = np.flatnonzero(repeated[found] == self.lowest)
-        if not len(open_at):
-            return open_at, open_at, self.lowest[:0]
-        own = self.lowest[open_at]
+    def repeated(self, triples: np.ndarray) -> np.ndarray:
+        """Places from which 50 bytes start whose sampled triple is in `triples` (sorted)."""
+        found = np.minimum(np.searchsorted(triples, self.lowest), len(triples) - 1)
+        return np.flatnonzero(triples[found] == self.lowest)
+
+    def segments(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, number of places and triple of each run of places with one sampled triple."""
+        own = self.lowest[places]
         # Where each suffix has its triple: the first such place from its start on.
         names, codes = np.unique(own, return_inverse=True)
-        places = np.flatnonzero(np.isin(self.triples, names))
+        found = np.flatnonzero(np.isin(self.triples, names))
         width = len(self.triples) + 1
-        keys = np.sort(np.searchsorted(names, self.triples[places]) * width + places)
-        first = keys[np.searchsorted(keys, codes * width + open_at)] % width
-        new = np.append(True, (np.diff(first) != 0) | (np.diff(open_at) != 1))
-        starts = np.flatnonzero(new)
-        return open_at[starts], np.diff(np.append(starts, len(open_at))), own[starts]
+        keys = np.sort(np.searchsorted(names, self.triples[found]) * width + found)
+        first = keys[np.searchsorted(keys, codes * width + places)] % width
+        return self._runs(places, own, np.diff(first) != 0)
+
+    def phrases(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As `segments`, cut only where a new triple has a hash that ends in zero bits."""
+        own = self.lowest[places]
+        return self._runs(places, own, (np.diff(own) != 0) & (own[1:] & U64(CUT_MASK) == 0))
+
+    @staticmethod
+    def _runs(places: np.ndarray, own: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts = np.flatnonzero(np.append(True, cuts | (np.diff(places) != 1)))
+        return places[starts], np.diff(np.append(starts, len(places))), own[starts]
+
+    def name(self, at: np.ndarray, n: np.ndarray) -> list[int]:
+        """Hashes of the bytes that the runs' suffixes start with."""
+        return mix(self.hashes.of(at, at + n + MIN_BYTES - 1) + n.astype(U64)).view(np.int64).tolist()
 
 
 def sampled_triples(texts: DataFrame) -> DataFrame:
@@ -93,47 +106,71 @@ def sampled_triples(texts: DataFrame) -> DataFrame:
     )
 
 
-def text_segments(texts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The segments of each text: doc_id, at, n (suffixes), triple, segment (hash), content."""
+def repeated_phrases(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """doc_id, at, n (suffixes), triple and phrase (hash) of what may be repeated."""
     def start() -> Callable:
         suffixes = Suffixes()
 
         def each(doc_id, text, triples):
+            suffixes.read(text.encode())
+            places = suffixes.repeated(np.sort(np.array(triples, np.int64).view(U64)))
+            at, n, triple = suffixes.phrases(places)
+            return doc_id, at.tolist(), n.tolist(), triple.view(np.int64).tolist(), suffixes.name(at, n)
+
+        return each
+
+    schema = "doc_id bigint, at array<int>, n array<int>, triple array<bigint>, phrase array<bigint>"
+    return map_texts(texts.join(repeated, "doc_id"), schema, start).select(
+        "doc_id", F.inline(F.arrays_zip("at", "n", "triple", "phrase"))
+    )
+
+
+def phrase_segments(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The phrases' segments: doc_id, at, n (suffixes), triple, segment (hash), content."""
+    def start() -> Callable:
+        suffixes = Suffixes()
+
+        def each(doc_id, text, phrases):
             text = text.encode()
             suffixes.read(text)
-            at, n, triple = suffixes.segments(np.sort(np.array(triples, np.int64).view(U64)))
-            end = at + n + MIN_BYTES - 1
-            segment = mix(suffixes.hashes.of(at, end) + n.astype(U64)).view(np.int64)
-            return doc_id, [
-                {"at": a, "n": k, "triple": t, "segment": s, "content": text[a:e]}
-                for a, k, t, s, e in zip(
-                    at.tolist(), n.tolist(), triple.view(np.int64).tolist(), segment.tolist(), end.tolist(), strict=True
-                )
-            ]
+            at, n = np.array(sorted((p["at"], p["n"]) for p in phrases)).T
+            at, n, triple = suffixes.segments(np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()))
+            content = [text[a:e] for a, e in zip(at.tolist(), (at + n + MIN_BYTES - 1).tolist(), strict=True)]
+            return doc_id, at.tolist(), n.tolist(), triple.view(np.int64).tolist(), suffixes.name(at, n), content
 
         return each
 
     schema = (
-        "doc_id bigint, segments array<struct<at:int,n:int,triple:bigint,segment:bigint,content:binary>>"
+        "doc_id bigint, at array<int>, n array<int>, triple array<bigint>, segment array<bigint>,"
+        " content array<binary>"
+    )
+    by_document = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("phrases"))
+    return map_texts(texts.join(by_document, "doc_id"), schema, start).select(
+        "doc_id", F.inline(F.arrays_zip("at", "n", "triple", "segment", "content"))
     )
-    return map_texts(texts.join(repeated, "doc_id"), schema, start).select("doc_id", F.inline("segments"))
-
 
-def earlier_suffixes(different: DataFrame) -> DataFrame:
-    """triple, segment and the offsets of suffixes that a document before the segment's
-    first one has in another segment.
 
-    `different` has one row per different segment: triple, segment, n, content, first_doc.
-    """
+def earlier_suffixes(segments: DataFrame) -> DataFrame:
+    """triple, segment and the offsets of suffixes that another segment has in a document
+    before the segment's own first one."""
     shared = materialize(
-        different.groupBy("triple").agg(F.count("*").alias("segments")).where("segments > 1").select("triple"),
+        segments.groupBy("triple").agg(F.min("segment").alias("low"), F.max("segment").alias("high"))
+        .where("low < high").select("triple"),
         "shared_triples",
     )
-    suffixes = different.join(shared, "triple", "left_semi").select(
-        "triple", "segment", "first_doc", "content", F.explode(F.sequence(F.lit(1), "n")).alias("offset")
+    # Only triples with several different segments leave anything to compare.
+    different = materialize(
+        segments.join(shared, "triple", "left_semi").groupBy("triple", "segment").agg(
+            F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("content").alias("content")
+        ),
+        "different_segments",
+    )
+    suffixes = different.select(
+        "triple", "segment", "first_doc", "content", F.explode(F.sequence(F.lit(1), "n")).alias("place")
     ).select(
-        "triple", "segment", "first_doc", F.col("offset") - 1, F.expr(f"substring(content, offset, {MIN_BYTES})").alias("prefix")
-    ).toDF("triple", "segment", "first_doc", "offset", "prefix")
+        "triple", "segment", "first_doc", (F.col("place") - 1).alias("offset"),
+        F.expr(f"substring(content, place, {MIN_BYTES})").alias("prefix"),
+    )
     earliest = materialize(
         suffixes.groupBy("triple", "prefix").agg(
             F.min("first_doc").alias("earliest"), F.max("first_doc").alias("latest")
@@ -159,24 +196,27 @@ def repeated_suffixes(docs: DataFrame) -> DataFrame:
         ),
         "repeated_triples_by_document",
     )
-    segments = materialize(text_segments(texts, repeated), "segments")
-    different = materialize(
-        segments.groupBy("triple", "segment").agg(
-            F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("n").alias("n"),
-            F.first("content").alias("content"),
-        ),
-        "different_segments",
+    phrases = materialize(repeated_phrases(texts, repeated), "phrases")
+    firsts = materialize(
+        phrases.groupBy("triple", "phrase").agg(F.min("doc_id").alias("first_doc")), "first_phrases"
     )
+    known = phrases.join(firsts, ["triple", "phrase"])
+    segments = materialize(phrase_segments(texts, known.where("doc_id = first_doc")), "segments")
     found = materialize(
-        different.select("triple", "segment", "first_doc", "last_doc").join(
-            earlier_suffixes(different), ["triple", "segment"], "left"
-        ).where("offsets is not null or first_doc < last_doc").drop("last_doc"),
+        segments.groupBy("triple", "segment").agg(
+            F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+        ).join(earlier_suffixes(segments), ["triple", "segment"], "left")
+        .where("offsets is not null or first_doc < last_doc").drop("last_doc"),
         "repeated_segments",
     )
     later = F.col("doc_id") > F.col("first_doc")
-    return segments.drop("content").join(found, ["triple", "segment"]).where(later | F.col("offsets").isNotNull()).groupBy(
-        "doc_id"
-    ).agg(F.collect_list(F.struct("at", "n", F.when(~later, F.col("offsets")).alias("offsets"))).alias("runs"))
+    in_first = segments.drop("content").join(found, ["triple", "segment"]).where(
+        later | F.col("offsets").isNotNull()
+    ).select("doc_id", "at", "n", F.when(~later, F.col("offsets")).alias("offsets"))
+    in_later = known.where(later).select("doc_id", "at", "n", F.lit(None).cast("array<int>").alias("offsets"))
+    return in_first.unionByName(in_later).groupBy("doc_id").agg(
+        F.collect_list(F.struct("at", "n", "offsets")).alias("runs")
+    )
 
 
 def _texts(docs: DataFrame) -> DataFrame:
