@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cardwatch.operators.ordered import range_labelled
+
 
 def rule_predictions(labelled: DataFrame, threshold: float = 0.5, label: str = "fraud_flag",
                      score: str = "transaction_risk_score") -> DataFrame:
@@ -76,8 +78,7 @@ def roc_auc(df: DataFrame, actual: str = "actual", score: str = "score") -> Data
     per_score = scored.groupBy(s.alias("s")).agg(
         F.count_if(F.col(actual) == 1).alias("pos"), F.count_if(F.col(actual) == 0).alias("neg")
     )
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = per_score.repartitionByRange(partitions, "s").withColumn("_pid", F.spark_partition_id())
+    ranged = range_labelled(per_score, "s")
     below_local = F.coalesce(
         F.sum("neg").over(Window.partitionBy("_pid").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )

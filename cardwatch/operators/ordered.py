@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cardwatch.session import materialize
+
 BUCKET_BITS = 18
 H1, H2, BUCKET, MULT = "_h1", "_h2", "_bucket", "_mult"
 
@@ -25,6 +27,16 @@ def _cols(df: DataFrame) -> list[Column]:
     return [F.col(f"`{c}`") for c in df.columns]
 
 
+def range_labelled(df: DataFrame, *cols: str | Column) -> DataFrame:
+    """`df` range-partitioned by `cols`, with each row's partition in `_pid`.
+
+    The labelled rows are stored: range boundaries are sampled, so two readers of an
+    unstored result could see different labels.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(partitions, *cols).withColumn("_pid", F.spark_partition_id()), "ranges")
+
+
 def row_hash(cols: list[Column], seed: int, salt: str) -> Column:
     """Seeded 64-bit hash of a row's values, null-aware (NULL and '' differ by position)."""
     parts: list[Column] = []
@@ -132,11 +144,9 @@ def distinct_rank(values: DataFrame, column: str) -> DataFrame:
     shifted by the counts of the partitions before (a table with one row per
     partition): exact, and never a single-task sort of all values.
     """
-    spark = values.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(f"`{column}`")
     distinct = values.select(v.alias("value")).where(F.col("value").isNotNull()).distinct()
-    ranged = distinct.repartitionByRange(partitions, "value").withColumn("_pid", F.spark_partition_id())
+    ranged = range_labelled(distinct, "value")
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy("value")) - 1)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
@@ -151,10 +161,8 @@ def running_sums(df: DataFrame, group: str, order: str, values: dict[str, Column
     over many partitions. Each partition sums its own run; a table with one row
     per (partition, group) pair gives every run the totals of the runs before it.
     """
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.withColumns({f"_v_{k}": v for k, v in values.items()})
-    ranged = base.repartitionByRange(partitions, group, order).withColumn("_pid", F.spark_partition_id())
+    ranged = range_labelled(base, group, order)
     within = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({f"_l_{k}": F.sum(f"_v_{k}").over(within) for k in values})
     totals = ranged.groupBy("_pid", group).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
@@ -179,10 +187,8 @@ def neighbour_in_order(df: DataFrame, keys: list[str], order: list[str], value:
     row of a key in a partition takes the last value of that key in the nearest
     earlier partition, from a table with one row per (partition, key) run.
     """
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c).desc_nulls_last() if following else F.col(c).asc_nulls_first() for c in order]
-    ranged = df.repartitionByRange(partitions, *[F.col(k) for k in keys], *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = range_labelled(df, *[F.col(k) for k in keys], *order_cols)
     run = Window.partitionBy("_pid", *keys).orderBy(*order_cols)
     local = ranged.withColumns({out: F.lag(value).over(run), "_first": F.row_number().over(run) == 1})
     position = F.struct(*[F.col(c) for c in order])

@@ -82,9 +82,12 @@ def bootstrap_exact(df: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     per_bucket = weights.groupBy(F.lit(0).alias("_g")).applyInPandas(
         split_over_buckets, schema=f"{bucket_col} bigint, _nb bigint"
     )
-    with_nb = hashed.join(per_bucket.where(F.col("_nb") > 0), bucket_col)
+    # Only hashes and counts pass through pandas, which would turn NaN into NULL; the
+    # rows are joined back by their two hashes.
+    with_nb = hashed.select(h1_col, h2_col, bucket_col, mult_col).join(per_bucket.where(F.col("_nb") > 0), bucket_col)
     out_schema = T.StructType(with_nb.schema.fields + [T.StructField("_draws", T.LongType())])
-    drawn = with_nb.groupBy(bucket_col).applyInPandas(draw_in_bucket, schema=out_schema)
+    draws = with_nb.groupBy(bucket_col).applyInPandas(draw_in_bucket, schema=out_schema)
+    drawn = hashed.join(draws.select(h1_col, h2_col, "_draws").where("_draws > 0"), [h1_col, h2_col])
     return ordered.repeat_rows(drawn.select(*sel, ordered.H1, "_draws"), F.col("_draws")).select(*sel)
 
 

@@ -72,7 +72,7 @@ def quarantine_bad_records(spark: SparkSession, base: str, target: str | None =
     session.use_utc(spark)
     target = target or session.run_folder(spark, "quarantine")
     quality.write_by_validity(spread(read_table(spark, base, "txn_feed")), target)
-    return spark.read.parquet(f"{target}/outcome=quarantined").select(
+    return spark.read.parquet(f"{target}/quarantined").select(
         "feed_partition", "feed_offset", "lake_path", "value", "reason")
 
 

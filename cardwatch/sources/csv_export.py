@@ -16,10 +16,9 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cardwatch import schema
+from cardwatch.operators.ordered import range_labelled
+from cardwatch.session import materialize
 
-# Fields parsed per record; more than the headers so a file may add columns.
-MAX_FIELDS = 64
-_FIELDS_SCHEMA = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)])
 _CSV_OPTIONS = {"escape": '"', "quote": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
 
 
@@ -29,24 +28,25 @@ def _quote_count(line: Column) -> Column:
 
 def _field_count(record: Column) -> Column:
     """Fields in a CSV record: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(record, r'"([^"]|"")*"?', "")
+    unquoted = F.regexp_replace(record, r'"[^"]*"?', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
-def with_cells(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add `out`, the cells of CSV record `text` as an array: unquoted empty cells
-    are '' and cells past the end of a short record are NULL.
+def with_cells(df: DataFrame, text: str, out: str, width: int) -> DataFrame:
+    """Add `out`, the first `width` cells of CSV record `text` as an array: unquoted
+    empty cells are '' and cells past the end of a short record are NULL.
 
     The record is parsed once per row by a generator, which Catalyst does not
     inline into the per-cell expressions below.
     """
     record = F.col(text)
+    fields = ", ".join(f"c{i} string" for i in range(width))
     parsed = df.select("*", F.inline(F.array(F.struct(
-        F.from_csv(record, _FIELDS_SCHEMA.simpleString(), _CSV_OPTIONS).alias("_p"),
+        F.from_csv(record, fields, _CSV_OPTIONS).alias("_p"),
         _field_count(record).alias("_n"),
     ))))
     cells = F.array(*[
-        F.when(F.lit(i) < F.col("_n"), F.coalesce(F.col("_p")[f"c{i}"], F.lit(""))) for i in range(MAX_FIELDS)
+        F.when(F.lit(i) < F.col("_n"), F.coalesce(F.col("_p")[f"c{i}"], F.lit(""))) for i in range(width)
     ])
     return parsed.withColumn(out, cells).drop("_p", "_n")
 
@@ -61,15 +61,11 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     order. Only lines of records that span several lines are grouped (a small
     shuffle); single-line records need no grouping.
     """
-    spark = lines.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Copies of a line share (file, line), so range partitioning already puts
-    # them together: de-duplicating after it needs no shuffle of its own.
+    # Copies of a line share (file, line), so each is in one partition with its copies.
     ranged = (
-        lines.repartitionByRange(partitions, "file_name", "line_no")
-        .dropDuplicates(["file_name", "line_no"])
+        range_labelled(lines, "file_name", "line_no")
+        .dropDuplicates(["file_name", "line_no", "_pid"])
         .withColumn("_odd", (_quote_count(F.col("line")) % 2).cast("int"))
-        .withColumn("_pid", F.spark_partition_id())
     )
     run = Window.partitionBy("_pid", "file_name").orderBy("line_no")
     upto = run.rowsBetween(Window.unboundedPreceding, 0)
@@ -113,9 +109,12 @@ def parse_source_csv(lines: DataFrame) -> DataFrame:
     Cells are matched to the file's own header by name; a header the file lacks
     gives NULL. Blank records are skipped.
     """
-    records = assemble_records(lines)
-    headers = with_cells(records.where(F.col("record") == 0), "text", "_header").select("file_name", "_header")
-    data = with_cells(records.where((F.col("record") > 0) & (F.col("text") != "")), "text", "_cells")
+    records = materialize(assemble_records(lines), "csv_records")
+    first = records.where(F.col("record") == 0)
+    # As many cells as the widest header names.
+    width = first.agg(F.max(_field_count(F.col("text")))).first()[0] or 1
+    headers = with_cells(first, "text", "_header", width).select("file_name", "_header")
+    data = with_cells(records.where((F.col("record") > 0) & (F.col("text") != "")), "text", "_cells", width)
     joined = data.join(headers, "file_name", "left")
     cols = [
         F.get(F.col("_cells"), F.array_position(F.col("_header"), F.lit(h)).cast("int") - 1).alias(h)

@@ -1,5 +1,6 @@
 """Cleaning, star tables, mapping, staging round trips, CSV exports and the warehouse load."""
 
+from datetime import datetime
 import os
 import tempfile
 
@@ -181,9 +182,9 @@ def test_quarantine_job_writes_both_outcomes(spark):
     base = data_dir("odd")
     target = scratch() + "/q"
     bad = feed.quarantine_bad_records(spark, base, target=target)
-    passed = spark.read.parquet(f"{target}/outcome=passed")
+    passed = spark.read.parquet(f"{target}/passed")
     assert bad.count() + passed.count() == spark.read.parquet(f"{base}/txn_feed.parquet").count()
-    assert passed.where("reason IS NOT NULL").count() == 0
+    assert passed.columns == spark.read.parquet(f"{base}/txn_feed.parquet").columns
 
 
 def test_json_lake_and_training_csv_readers(spark):
@@ -233,3 +234,30 @@ def test_staging_write_keeps_existing_data_unless_asked(spark):
         staging.write_staging({"merchant_dimension": df}, base)
     staging.write_staging({"merchant_dimension": df}, base, mode="overwrite")
     assert staging.read_staging_table(spark, base, "merchant_dimension").count() == 1
+
+
+def _made_up_feed(spark, values):
+    # Records made up for this test.
+    rows = [(0, i, datetime(2024, 1, 2), "2024/01/02/03/a.json", v) for i, v in enumerate(values)]
+    return spark.createDataFrame(
+        rows, "feed_partition int, feed_offset bigint, published_at timestamp, lake_path string, value string")
+
+
+def test_quarantine_reasons_and_a_feed_without_bad_rows(spark):
+    good = '{"Transaction ID": "t", "Transaction Date/Time": "2024-01-02 03:04:05", "Transaction Amount": "1.5"}'
+    tab_only = good.replace('"t"', r'"\t"')
+    folder = scratch()
+    _made_up_feed(spark, [None, "", "  ", "[1]", tab_only, good]).write.parquet(f"{folder}/a/txn_feed.parquet")
+    bad = {r["feed_offset"]: r["reason"] for r in feed.quarantine_bad_records(spark, f"{folder}/a").collect()}
+    assert bad == {0: "null_value", 1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "missing_id"}
+    _made_up_feed(spark, [good]).write.parquet(f"{folder}/b/txn_feed.parquet")
+    assert feed.quarantine_bad_records(spark, f"{folder}/b").count() == 0
+
+
+def test_csv_records_with_many_columns_and_a_very_long_field(spark):
+    from cardwatch.sources import csv_export
+    header = ",".join([f"extra_{i}" for i in range(70)] + ["Transaction ID", "Transaction Notes"])
+    notes = "x" * 1_000_000 + ' ""quoted"", end'
+    lines = [("f", 1, header), ("f", 2, "," * 70 + f't1,"{notes}"')]
+    row = csv_export.parse_source_csv(spark.createDataFrame(lines, "file_name string, line_no bigint, line string")).first()
+    assert row["Transaction ID"] == "t1" and row["Transaction Notes"] == notes.replace('""', '"')

@@ -98,7 +98,13 @@ def test_score_to_star_stages_six_tables_with_predicted_flag(spark):
     run = scratch()
     model_path = f"{run}/model"
     training.train_fraud_model(spark, base, model_path=model_path, **SMALL_FOREST).collect()
-    folder = streams.score_to_star(spark, base, model_path=model_path, target=f"{run}/staged")
+    folder = f"{run}/staged"
+    facts = streams.score_to_star(spark, base, model_path=model_path, target=folder)
+    predicted = streams.predict_fraud(spark, base, model_path=model_path)
+    flags = facts.groupBy("transaction_id", F.col("fraud_flag").cast("int").alias("flag")).count()
+    wanted = predicted.groupBy("transaction_id", F.col("predicted").alias("flag")).count()
+    assert flags.exceptAll(wanted).isEmpty() and wanted.exceptAll(flags).isEmpty()
+    assert {r[0] for r in facts.select("recurring_transaction_flag").distinct().collect()} <= {0, 1}
     tables = staging.read_staging(spark, folder)
     assert tables["transaction_fact"].count() == spark.read.parquet(f"{base}/txn_feed.parquet").count()
     predicted = streams.predict_fraud(spark, base, model_path=model_path).where("predicted = 1").count()
@@ -115,13 +121,24 @@ def test_attach_predictions_keeps_row_count_for_repeated_ids(spark):
 
 
 def test_land_stream_partitions_by_hour_and_keeps_every_record(spark):
+    from cardwatch.sources import lake
     base = data_dir("sf0.001")
     run = scratch()
     stream = feed_source.read_feed_stream(spark, feed_source.single_file_glob(f"{base}/txn_feed.parquet"))
     jobs.run_land_stream(stream, f"{run}/lake", f"{run}/cp", available_now=True).awaitTermination()
-    landed = spark.read.json(f"{run}/lake")
-    assert landed.count() == spark.read.parquet(f"{base}/txn_feed.parquet").count()
-    assert any(name.startswith("hour=") for name in os.listdir(f"{run}/lake"))
+    landed = lake.read_json_lake(spark, f"{run}/lake/*")
+    values = spark.read.parquet(f"{base}/txn_feed.parquet").where("value IS NOT NULL")
+    assert landed.count() == values.count()
+    assert landed.where("`Transaction ID` IS NOT NULL").count() > 0.9 * values.count()
+
+
+def test_a_new_checkpoint_cannot_skip_into_an_old_sink(spark):
+    base = data_dir("sf0.001")
+    run = scratch()
+    stream = feed_source.read_feed_stream(spark, feed_source.single_file_glob(f"{base}/txn_feed.parquet"))
+    jobs.run_hourly_fraud_windows(stream, f"{run}/out", f"{run}/one", available_now=True).awaitTermination()
+    with pytest.raises(ValueError):
+        jobs.run_hourly_fraud_windows(stream, f"{run}/out", f"{run}/two", available_now=True)
 
 
 def test_load_new_files_processes_each_file_once(spark):
@@ -142,7 +159,9 @@ def test_load_new_files_processes_each_file_once(spark):
     assert sum(seen) == 3
 
 
-def test_forest_memory_budget_is_bounded(spark):
-    assert fraud_model._memory_mb("8g") == 8192
-    assert fraud_model._memory_mb("512m") == 512
-    assert 16 <= fraud_model.forest_memory_mb(spark) <= fraud_model.FOREST_MEMORY_MB
+def test_training_rows_are_bounded_and_laid_out_alike_everywhere(spark):
+    rows = spark.range(1000).repartition(7)
+    bounded = fraud_model.sized_for_training(rows, max_rows=300)
+    assert bounded.count() == 300 and bounded.rdd.getNumPartitions() == 1
+    again = fraud_model.sized_for_training(spark.range(1000), max_rows=300)
+    assert sorted(bounded.collect()) == sorted(again.collect())

@@ -151,3 +151,38 @@ def test_neighbour_in_order_matches_window_lag_and_lead(spark):
     def rows_of(frame):
         return sorted((str(r[0]),) + tuple(r[1:]) for r in frame.select("k", "t", "v", "prev", "next").collect())
     assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_and_areas_on_many_values(spark, reuse):
+    """Enough distinct values for sampled range boundaries to differ between scans."""
+    import numpy as np
+    from cardwatch.operators import encoding, metrics
+
+    n = 200_000
+    rows = spark.range(n).select(
+        "id", (F.xxhash64("id") % 1_000_003).cast("double").alias("number"), F.hex(F.xxhash64("id", F.lit(1))).alias("text"),
+        (F.pmod(F.xxhash64("id", F.lit(2)), F.lit(3)) == 0).cast("int").alias("actual"),
+    )
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        codes = encoding.label_encode(rows, ["number", "text"], ["id"]).toPandas().sort_values("id")
+        auc = metrics.roc_auc(rows, "actual", "number").first()["auc"]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    want = rows.toPandas().sort_values("id")
+    for name in ("number", "text"):
+        assert (codes[f"{name}_code"].to_numpy() == np.unique(want[name], return_inverse=True)[1]).all()
+    ranks = want["number"].rank().to_numpy()
+    positive = want["actual"].to_numpy() == 1
+    p, q = positive.sum(), n - positive.sum()
+    assert auc == pytest.approx((ranks[positive].sum() - p * (p + 1) / 2) / (p * q), abs=1e-9)
+
+
+def test_bootstrap_returns_rows_unchanged(spark):
+    rows = spark.createDataFrame(
+        [(1, float("nan"), None), (2**60 + 1, None, "a"), (3, 0.5, "")], "k bigint, x double, s string")
+    drawn = sampling.bootstrap_exact(rows, 50)
+    key = F.struct("k", F.coalesce(F.col("x").cast("string"), F.lit("null")), F.coalesce("s", F.lit("null")))
+    assert drawn.count() == 50
+    assert {tuple(r[0]) for r in drawn.select(key).collect()} <= {tuple(r[0]) for r in rows.select(key).collect()}
