@@ -128,3 +128,17 @@ def customer_dimension_history(clean: DataFrame) -> DataFrame:
         *CUSTOMER_ATTRIBUTES,
         F.col("_ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def current_transactions(clean: DataFrame) -> DataFrame:
+    """One row per Transaction ID, the latest by publishing time and then by place in
+    the topic, with the number of `records` it stands for. Blank ids are left out."""
+    names = [*schema.TRANSACTION_FACT, schema.TIMESTAMP, "Fraud Flag", "published_at"]
+    values = F.struct(*[F.col(f"`{c}`").alias(schema.snake_case(c)) for c in names])
+    place = F.struct("published_at", "feed_partition", "feed_offset", "lake_path")
+    return (
+        clean.where(F.col("`Transaction ID`").rlike(r"\S"))
+        .select(F.col("`Transaction ID`").alias("id"), values.alias("row"), place.alias("place"))
+        .groupBy("id").agg(F.max_by("row", "place").alias("row"), F.count("*").alias("records"))
+        .select("row.*", "records")
+    )

@@ -234,3 +234,8 @@ def upsert_customer_dimension(spark: SparkSession, base: str, target: warehouse.
 
 def customer_dimension_history(spark: SparkSession, base: str) -> DataFrame:
     return dimensions.customer_dimension_history(cleaned_rows(spark, base))
+
+
+def current_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Retries, redeliveries and status corrections settled into one row per transaction."""
+    return dimensions.current_transactions(cleaned_rows(spark, base))

@@ -261,3 +261,16 @@ def test_csv_records_with_many_columns_and_a_very_long_field(spark):
     lines = [("f", 1, header), ("f", 2, "," * 70 + f't1,"{notes}"')]
     row = csv_export.parse_source_csv(spark.createDataFrame(lines, "file_name string, line_no bigint, line string")).first()
     assert row["Transaction ID"] == "t1" and row["Transaction Notes"] == notes.replace('""', '"')
+
+
+def test_current_transactions_keep_the_latest_record(spark):
+    base = data_dir("odd")
+    clean = feed.cleaned_rows(spark, base).where(F.trim("`Transaction ID`") != "")
+    latest, records = {}, {}
+    for r in clean.select("`Transaction ID`", "published_at", "feed_partition", "feed_offset", "lake_path").collect():
+        latest[r[0]] = max(latest.get(r[0], r[1:]), r[1:])
+        records[r[0]] = records.get(r[0], 0) + 1
+    found = feed.current_transactions(spark, base).collect()
+    assert {r["transaction_id"]: (r["published_at"], r["records"]) for r in found} == {
+        k: (latest[k][0], n) for k, n in records.items()
+    }
