@@ -24,6 +24,15 @@ def ascii_lower(column) -> F.Column:
     return F.translate(F.coalesce(column, F.lit("")), ASCII_UPPER, ASCII_LOWER)
 
 
+def join_texts(texts: DataFrame, few: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join whole texts with what is known about each document.
+
+    `few` has one narrow row per document. Each task hashes its share of those rows and
+    streams the texts past them, so texts are never sorted or spilled.
+    """
+    return texts.join(few.hint("shuffle_hash"), on, how)
+
+
 def map_texts(
     df: DataFrame, schema: str, start: Callable[[], Callable[..., tuple]], rows_per_block: int = 256
 ) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import map_texts
+from cardwatch.llm.common import join_texts, map_texts
 from cardwatch.llm.near_dedup import SPACES
 from cardwatch.llm.rolling import U64, SubstringHashes, mix
 from cardwatch.session import materialize
@@ -112,7 +112,7 @@ def neighbourhoods(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     numbers = wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
     schema = "doc_id bigint, lines array<struct<line_no:int,line:bigint,content:string,keys:array<bigint>>>"
-    return map_texts(_texts(docs).join(numbers, "doc_id"), schema, start).select("doc_id", F.inline("lines"))
+    return map_texts(join_texts(_texts(docs), numbers, "doc_id"), schema, start).select("doc_id", F.inline("lines"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("repeated_in"), "repeated"
     )
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = row.join(repeated, F.col("row.doc_id") == F.col("repeated_in"), "left")
+    joined = join_texts(row, repeated, F.col("row.doc_id") == F.col("repeated_in"), "left")
     lines = F.split("row.text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("repeated", i)), "\n")
     return joined.select(
