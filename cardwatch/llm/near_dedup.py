@@ -3,10 +3,13 @@
 One hash per shingle, split into bins, gives a document's signature; an empty bin borrows
 from the first full one in a fixed random order of its own. Signatures are cut into
 bands. Documents that share a band meet in a bucket, where each is compared with one
-central document only (a star), not with all others. Groups that a star leaves apart are
-compared further, with more centres each time, until no bucket holds documents
-that might still be linked. Small sets, for which signatures say little, meet by their
-rarest shingles instead, which no linked pair can miss.
+central document only (a star), not with all others.
+
+Where that leaves a bucket in several components, its documents are compared further, but
+only those that share one of their rarest shingles, which no linked pair can miss. Again
+they meet few centres first and more each time. So a large group whose members all lie
+just under the threshold costs few comparisons. Small sets, for which signatures say
+little, meet by their rarest shingles from the start.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardwatch.llm.common import ascii_lower, map_texts
+from cardwatch.llm.common import ascii_lower, join_texts, map_texts
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.rolling import U64, SubstringHashes, mix
 from cardwatch.session import materialize
@@ -31,7 +34,7 @@ BINS = 256  # a power of two, at least BANDS * ROWS
 # Sets up to this size meet by their rarest shingles; a linked partner is at most a third larger.
 SMALL_SET = 128
 # Growth of the number of centres per bucket from one round to the next.
-MORE_CENTRES = 6
+MORE_CENTRES = 16
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _random = np.random.default_rng(20240501)
@@ -91,19 +94,27 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def rarest_shingles(sets: DataFrame) -> DataFrame:
-    """doc_id and key: the rarest shingles of each small set.
+    """doc_id, n (set size), key and short: the rarest shingles of each set in `sets`
+    (doc_id, shingles) that another one has too.
 
     Two linked sets share so many shingles that, in any common order, they share one of
-    the first few. Ordered by rarity, passages that many documents quote come last.
+    the first few. Ordered by rarity, passages that many documents quote come last. The
+    smaller set of a linked pair needs fewer of them; `short` marks those.
     """
-    each = sets.select("doc_id", F.explode("small_set").alias("key"))
+    each = sets.select("doc_id", F.explode("shingles").alias("key"))
     seen = materialize(each.groupBy("key").agg(F.count("*").alias("seen")), "shingle_counts")
     ordered = each.join(seen, "key").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("seen", "key"))).alias("ordered")  # at most SMALL_SET * 4 / 3
+        F.sort_array(F.collect_list(F.struct("seen", "key"))).alias("ordered")
+    ).withColumn("n", F.size("ordered"))
+    # Common shingles: at least this share of the larger set, and this one of the smaller.
+    larger, smaller = (
+        F.col("n") - F.ceil(F.col("n") * part / whole).cast("int") + 1
+        for part, whole in ((MIN_SIMILARITY, 100), (2 * MIN_SIMILARITY, 100 + MIN_SIMILARITY))
+    )
+    return (
+        ordered.select("doc_id", "n", smaller.alias("few"), F.posexplode(F.slice("ordered", F.lit(1), larger)))
+        .where("col.seen > 1").select("doc_id", "n", "col.key", (F.col("pos") < F.col("few")).alias("short"))
     )
-    n = F.size("ordered")
-    needed = n - F.ceil(n * MIN_SIMILARITY / 100).cast("int") + 1
-    return ordered.select("doc_id", F.explode(F.slice("ordered.key", F.lit(1), needed)).alias("key"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -138,8 +149,10 @@ def link_documents(docs: DataFrame, keyed: DataFrame) -> DataFrame:
 
     `keyed` has one row per different set: doc_id, bands and small_set.
     """
+    small = keyed.where("small_set is not null").select("doc_id", F.col("small_set").alias("shingles"))
     buckets = materialize(
-        keyed.select("doc_id", F.explode("bands").alias("key")).unionByName(rarest_shingles(keyed)), "keys"
+        keyed.select("doc_id", F.explode("bands").alias("key")).unionByName(rarest_shingles(small).select("doc_id", "key")),
+        "keys",
     )
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     rows = materialize(buckets.join(shared, "key"), "buckets")
@@ -147,7 +160,7 @@ def link_documents(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     met = rows.groupBy("doc_id").agg(F.sum("n").alias("met"))
     rows = materialize(rows.drop("n").join(met, "doc_id"), "buckets")
     ids = rows.select("doc_id").distinct()
-    sets = materialize(shingle_sets(_texts(docs).join(ids, "doc_id", "left_semi")), "shingle_sets")
+    sets = materialize(shingle_sets(join_texts(_texts(docs), ids, "doc_id", "left_semi")), "shingle_sets")
     # First every document meets the most central one of all its buckets, which joins most groups.
     centre = rows.groupBy("key").agg(F.max(F.struct("met", "doc_id")).alias("centre"))
     compared = materialize(
@@ -158,19 +171,26 @@ def link_documents(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     )
     links = materialize(confirm(compared, sets), "links")
     labels, centres = connected_components(links), 1
-    rows = _still_open(rows, labels)
+    # Whoever shares a bucket with another component might still be linked with it. Among
+    # these, only sets that share one of their rarest shingles can be.
+    left = _in_several_components(rows, labels).select("doc_id").distinct()
+    rows = _still_open(rarest_shingles(_unpacked(sets.join(left, "doc_id", "left_semi"))), labels)
     while not rows.isEmpty():
-        by_rank = Window.partitionBy("key").orderBy(F.desc("met"), "doc_id")
+        by_rank = Window.partitionBy("key").orderBy("n", "doc_id")
         stars = materialize(
-            rows.withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= centres).select(
-                "key", F.col("doc_id").alias("centre"), F.col("component_id").alias("centre_component")
+            rows.where("short").withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= centres).select(
+                "key", F.col("doc_id").alias("centre"), F.col("n").alias("centre_n"),
+                F.col("component_id").alias("centre_component"),
             ),
             "stars",
         )
         pairs = materialize(
-            rows.join(stars, "key").where("component_id != centre_component").select(
-                F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")
-            ).distinct().join(compared, ["a", "b"], "left_anti"),
+            # The centre is the smaller set of the pair. Of equally large ones, both are short.
+            rows.join(stars, "key").where(
+                f"component_id != centre_component and 100 * centre_n >= {MIN_SIMILARITY} * n"
+                " and (n > centre_n or n = centre_n and short)"
+            ).select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+            .distinct().join(compared, ["a", "b"], "left_anti"),
             "pairs",
         )
         compared = compared.unionByName(pairs)
@@ -178,14 +198,21 @@ def link_documents(docs: DataFrame, keyed: DataFrame) -> DataFrame:
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
-        # A centre has met its whole bucket, so only the others stay.
+        # Centres are taken from the smallest on, so no set that is left has to meet them again.
         met_all = stars.select("key", F.col("centre").alias("doc_id"))
         rows = _still_open(rows.join(met_all, ["key", "doc_id"], "left_anti"), labels)
         centres *= MORE_CENTRES
     return labels
 
 
-def _still_open(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def _unpacked(sets: DataFrame) -> DataFrame:
+    """`shingle_sets` with arrays instead of bytes."""
+    return map_texts(
+        sets, "doc_id bigint, shingles array<bigint>", lambda: lambda doc_id, s: (doc_id, np.frombuffer(s, np.int64))
+    )
+
+
+def _in_several_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of buckets whose documents lie in several components."""
     labelled = rows.drop("component_id").join(labels, "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")
@@ -193,7 +220,13 @@ def _still_open(rows: DataFrame, labels: DataFrame) -> DataFrame:
     several = labelled.groupBy("key").agg(
         F.min("component_id").alias("low"), F.max("component_id").alias("high")
     ).where("low < high").select("key")
-    return materialize(labelled.join(several, "key", "left_semi"), "buckets")
+    return labelled.join(several, "key", "left_semi")
+
+
+def _still_open(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """As `_in_several_components`, without buckets in which no centre is left."""
+    found = materialize(_in_several_components(rows, labels), "buckets")
+    return found.join(found.where("short").select("key").distinct(), "key", "left_semi")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
