@@ -8,6 +8,8 @@ keeps every row, repeats included.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +65,39 @@ def build_star(clean: DataFrame) -> dict[str, DataFrame]:
     """All six staging tables from one cleaned DataFrame (persist it first when
     the six are written, so the feed is decoded once)."""
     return {name: build(clean) for name, build in BUILDERS.items()}
+
+
+# Joins that dashboards make: (relationship, first table, second table, key).
+RELATIONSHIPS = [
+    ("fact-customer", "transaction_fact", "customer_dimension", "Customer ID"),
+    ("fact-merchant", "transaction_fact", "merchant_dimension", "Merchant ID"),
+    ("fact-date", "transaction_fact", "date_dimension", "Date_ID"),
+    ("fact-fraud", "transaction_fact", "fraud_dimension", "Fraud_ID_SK"),
+    ("customer-location", "customer_dimension", "location_dimension", "Location_ID_SK"),
+]
+
+
+def audit_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per relationship: what a join on its key would drop or multiply.
+
+    Both tables are counted per key before they meet, so a key with many rows on each
+    side costs one row, and `joined_rows` is known without making the join.
+    """
+    def audit(relationship: str, first: str, second: str, key: str) -> DataFrame:
+        left = tables[first].groupBy(F.col(f"`{key}`").alias("key")).agg(F.count("*").alias("n_first"))
+        right = tables[second].where(F.col(f"`{key}`").isNotNull()).groupBy(F.col(f"`{key}`").alias("key")).agg(
+            F.count("*").alias("n_second")
+        )
+
+        def total(column) -> F.Column:
+            return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+        return left.join(right, "key", "full").agg(
+            total("n_first").alias("rows"),
+            total(F.when(F.col("key").isNull(), F.col("n_first"))).alias("null_keys"),
+            F.count("n_second").alias("keys"),
+            F.count_if(F.col("n_second") > 1).alias("repeated_keys"),
+            total(F.col("n_first") * F.col("n_second")).alias("joined_rows"),
+        ).select(F.lit(relationship).alias("relationship"), "*")
+
+    return reduce(DataFrame.unionByName, [audit(*r) for r in RELATIONSHIPS])

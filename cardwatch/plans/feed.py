@@ -110,6 +110,12 @@ def transaction_fact(spark: SparkSession, base: str) -> DataFrame:
     return star.transaction_fact(cleaned_rows(spark, base))
 
 
+def audit_star_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Missing and repeated keys of the staged star schema, per relationship."""
+    clean = session.materialize(clean_transactions(spark, base), "cleaned_rows")
+    return star.audit_keys(star.build_star(clean))
+
+
 def map_date_dimension(spark: SparkSession, base: str) -> DataFrame:
     return mapping.map_date(date_dimension(spark, base))
 

@@ -274,3 +274,29 @@ def test_current_transactions_keep_the_latest_record(spark):
     assert {r["transaction_id"]: (r["published_at"], r["records"]) for r in found} == {
         k: (latest[k][0], n) for k, n in records.items()
     }
+
+
+def test_key_audit_counts_what_joins_drop_and_multiply(spark):
+    def table(column, values, kind="string"):
+        return spark.createDataFrame([(v,) for v in values], f"`{column}` {kind}")
+
+    fact = spark.createDataFrame(
+        [("a", 1, "d", "f"), ("a", 1, None, "f"), ("", 2, "d", None), (None, 3, "e", "g")],
+        "`Customer ID` string, `Merchant ID` int, Date_ID string, Fraud_ID_SK string",
+    )
+    customers = spark.createDataFrame(
+        [("a", 7), ("a", 8), ("", None), (None, 7)], "`Customer ID` string, Location_ID_SK int"
+    )
+    found = star.audit_keys({
+        "transaction_fact": fact, "customer_dimension": customers,
+        "merchant_dimension": table("Merchant ID", [1, 2, 9], "int"), "date_dimension": table("Date_ID", []),
+        "fraud_dimension": table("Fraud_ID_SK", ["f", "f", "g", None]),
+        "location_dimension": table("Location_ID_SK", [7, 7, 7], "int"),
+    })
+    assert {r["relationship"]: tuple(r)[1:] for r in found.collect()} == {
+        "fact-customer": (4, 1, 2, 1, 5),
+        "fact-merchant": (4, 0, 3, 0, 3),
+        "fact-date": (4, 1, 0, 0, 0),
+        "fact-fraud": (4, 1, 2, 1, 5),
+        "customer-location": (4, 1, 1, 1, 6),
+    }
