@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Folders that `materialize` wrote, by the table that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC: timestamps in the data carry no zone and
@@ -63,4 +67,14 @@ def materialize(df: DataFrame, job: str = "stored") -> DataFrame:
         df.write.parquet(folder)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _written[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete results of `materialize` that no later step reads."""
+    for table in stored:
+        jvm = table.sparkSession._jvm
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
