@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.session import materialize
+from cardwatch.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
         "links",
     )
-    labels = materialize(
+    stored = labels = materialize(
         both.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.col("a")).alias("component_id")),
         "labels",
     )
@@ -37,6 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             ),
             "labels",
         )
-        labels = moved.select("doc_id", "component_id")
+        discard(stored)
+        stored, labels = moved, moved.select("doc_id", "component_id")
         if moved.where("component_id < old").isEmpty():
+            discard(both)
             return labels

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from cardwatch.llm.common import ascii_lower, join_texts, map_texts
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.rolling import U64, SubstringHashes, mix
-from cardwatch.session import materialize
+from cardwatch.session import discard, materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75  # per cent
@@ -155,10 +155,12 @@ def link_documents(docs: DataFrame, keyed: DataFrame) -> DataFrame:
         "keys",
     )
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    rows = materialize(buckets.join(shared, "key"), "buckets")
+    met_rows = materialize(buckets.join(shared, "key"), "buckets")
+    discard(buckets)
     # A document that meets many others is likely to be the one that they were made from.
-    met = rows.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    rows = materialize(rows.drop("n").join(met, "doc_id"), "buckets")
+    met = met_rows.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    rows = materialize(met_rows.drop("n").join(met, "doc_id"), "buckets")
+    discard(met_rows)
     ids = rows.select("doc_id").distinct()
     sets = materialize(shingle_sets(join_texts(_texts(docs), ids, "doc_id", "left_semi")), "shingle_sets")
     # First every document meets the most central one of all its buckets, which joins most groups.

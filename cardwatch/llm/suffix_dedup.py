@@ -8,9 +8,9 @@ bytes. The rule here is a cover: of the 27 triples of 8-byte words that start in
    document has: no repeated passage holds them;
 2. cut what is left into phrases where the sampled triples say so; equal phrases are
    settled together, whatever their number, and only the first document's go on;
-3. attach every suffix in them to the sampled triple of its first 50 bytes, order the
-   suffixes by those bytes and compare equal neighbours, to find the smallest document
-   that has them.
+3. attach every suffix in them to the sampled triple of its first 50 bytes, name it by a
+   hash of those bytes, and group equal names under one triple, to find the smallest
+   document that has them.
 
 Only whole strings of 50 bytes matter, so suffixes are never ordered beyond them.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.common import map_texts
 from cardwatch.llm.rolling import U64, SubstringHashes, mix
-from cardwatch.session import materialize
+from cardwatch.session import discard, materialize
 
 MIN_BYTES = 50
 TRIPLE = 3 * 8
@@ -169,7 +169,7 @@ def earlier_suffixes(segments: DataFrame) -> DataFrame:
         "triple", "segment", "first_doc", "content", F.explode(F.sequence(F.lit(1), "n")).alias("place")
     ).select(
         "triple", "segment", "first_doc", (F.col("place") - 1).alias("offset"),
-        F.expr(f"substring(content, place, {MIN_BYTES})").alias("prefix"),
+        F.xxhash64(F.expr(f"substring(content, place, {MIN_BYTES})")).alias("prefix"),
     )
     earliest = materialize(
         suffixes.groupBy("triple", "prefix").agg(
@@ -177,9 +177,14 @@ def earlier_suffixes(segments: DataFrame) -> DataFrame:
         ).where("earliest < latest").drop("latest"),
         "earliest_suffixes",
     )
-    return suffixes.join(earliest, ["triple", "prefix"]).where("earliest < first_doc").groupBy("triple", "segment").agg(
-        F.collect_set("offset").alias("offsets")
+    found = materialize(
+        suffixes.join(earliest, ["triple", "prefix"]).where("earliest < first_doc").groupBy("triple", "segment").agg(
+            F.collect_set("offset").alias("offsets")
+        ),
+        "earlier_suffixes",
     )
+    discard(shared, different, earliest)
+    return found
 
 
 def repeated_suffixes(docs: DataFrame) -> DataFrame:
@@ -196,16 +201,19 @@ def repeated_suffixes(docs: DataFrame) -> DataFrame:
         ),
         "repeated_triples_by_document",
     )
+    discard(several)
     phrases = materialize(repeated_phrases(texts, repeated), "phrases")
+    discard(repeated)
     firsts = materialize(
         phrases.groupBy("triple", "phrase").agg(F.min("doc_id").alias("first_doc")), "first_phrases"
     )
     known = phrases.join(firsts, ["triple", "phrase"])
     segments = materialize(phrase_segments(texts, known.where("doc_id = first_doc")), "segments")
+    earlier = earlier_suffixes(segments)
     found = materialize(
         segments.groupBy("triple", "segment").agg(
             F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-        ).join(earlier_suffixes(segments), ["triple", "segment"], "left")
+        ).join(earlier, ["triple", "segment"], "left")
         .where("offsets is not null or first_doc < last_doc").drop("last_doc"),
         "repeated_segments",
     )
@@ -214,9 +222,14 @@ def repeated_suffixes(docs: DataFrame) -> DataFrame:
         later | F.col("offsets").isNotNull()
     ).select("doc_id", "at", "n", F.when(~later, F.col("offsets")).alias("offsets"))
     in_later = known.where(later).select("doc_id", "at", "n", F.lit(None).cast("array<int>").alias("offsets"))
-    return in_first.unionByName(in_later).groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "n", "offsets")).alias("runs")
+    runs = materialize(
+        in_first.unionByName(in_later).groupBy("doc_id").agg(
+            F.collect_list(F.struct("at", "n", "offsets")).alias("runs")
+        ),
+        "repeated_suffixes",
     )
+    discard(phrases, firsts, segments, earlier, found)
+    return runs
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -239,7 +252,7 @@ def removed_spans(size: int, runs: list[dict]) -> np.ndarray:
 
 
 def _mapped(docs: DataFrame, schema: str, finish: Callable) -> DataFrame:
-    runs = materialize(repeated_suffixes(docs), "repeated_suffixes")
+    runs = repeated_suffixes(docs)
 
     def each(doc_id, text, runs):
         text = (text or "").encode()
