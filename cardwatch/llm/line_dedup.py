@@ -8,6 +8,9 @@ line of a key stays, the others are dropped after their distance has been confir
 
 Two lines with one edit agree on their first or on their second half. So only lines that
 share a half with another line emit their neighbourhood; no pair is lost by that.
+
+Two documents may share a line of a few words by chance. Such a line counts as repeated
+once several documents of the whole corpus hold it.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from cardwatch.llm.near_dedup import SPACES
 from cardwatch.llm.rolling import U64, SubstringHashes, mix
 from cardwatch.session import materialize
 
-# Shorter lines are never dropped.
+# A line of fewer words is dropped only if at least so many documents hold it.
 MIN_WORDS = 5
+MIN_DOCUMENTS = 3
 # One changed word counts as a repetition from this length on.
 MIN_WORDS_FOR_EDIT = 8
 
@@ -38,7 +42,7 @@ class LineHashes:
         self.letters, self.words = SubstringHashes(), SubstringHashes()
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Line numbers (from 0), first word and end word of the lines that count."""
+        """Line numbers (from 0), first word and end word of the lines that have words."""
         data = np.frombuffer(text.encode(), np.uint8)
         edges = np.flatnonzero(np.diff(SPACES[data], prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
@@ -46,7 +50,7 @@ class LineHashes:
         breaks = np.flatnonzero(data == NEWLINE)
         first = np.searchsorted(starts, np.concatenate([[0], breaks]))
         last = np.append(first[1:], len(starts))
-        lines = np.flatnonzero(last - first >= MIN_WORDS)
+        lines = np.flatnonzero(last > first)
         return lines, first[lines], last[lines]
 
     def run(self, start, end) -> np.ndarray:
@@ -71,23 +75,24 @@ class LineHashes:
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no, line (hash of its words) and halves, for every line that counts."""
+    """doc_id, line_no, line (hash of its words), short and halves, for every line with words."""
     def start() -> Callable:
         hashes = LineHashes()
 
         def each(doc_id, text):
             lines, first, last = hashes.read(text or "")
             whole = hashes.run(first, last).view(np.int64).tolist()
-            halves = hashes.halves(first, last).view(np.int64).tolist()
-            long_enough = (last - first >= MIN_WORDS_FOR_EDIT).tolist()
+            sizes = last - first
+            long = sizes >= MIN_WORDS_FOR_EDIT
+            halves = iter(hashes.halves(first[long], last[long]).view(np.int64).tolist())
             return doc_id, [
-                {"line_no": n, "line": w, "halves": h if long else None}
-                for n, w, h, long in zip(lines.tolist(), whole, halves, long_enough, strict=True)
+                {"line_no": n, "line": w, "short": k < MIN_WORDS, "halves": next(halves) if k >= MIN_WORDS_FOR_EDIT else None}
+                for n, w, k in zip(lines.tolist(), whole, sizes.tolist(), strict=True)
             ]
 
         return each
 
-    schema = "doc_id bigint, lines array<struct<line_no:int,line:bigint,halves:array<bigint>>>"
+    schema = "doc_id bigint, lines array<struct<line_no:int,line:bigint,short:boolean,halves:array<bigint>>>"
     return map_texts(_texts(docs), schema, start).select("doc_id", F.inline("lines"))
 
 
@@ -160,16 +165,22 @@ def edited_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and the numbers (from 0) of its lines that repeat an earlier line.
 
-    Earlier means a smaller doc_id, or the same document further up.
+    Earlier means a smaller doc_id, or the same document further up. Lines of fewer than
+    MIN_WORDS words count if at least MIN_DOCUMENTS documents hold them.
     """
     lines = materialize(hash_lines(docs).where("doc_id is not null"), "line_hashes")
     firsts = materialize(
-        lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no", "halves")).alias("first")).select("line", "first.*"),
+        lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no", "short", "halves")).alias("first")).select("line", "first.*"),
         "first_lines",
     )
     edited = materialize(edited_lines(docs, firsts).withColumn("edited", F.lit(True)), "edited_lines")
+    widespread = (
+        lines.where("short").select("line", "doc_id").distinct()
+        .groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("line")
+    )
+    counted = firsts.where("not short").unionByName(firsts.where("short").join(widespread, "line", "left_semi"))
     origins = materialize(
-        firsts.select("line", F.struct("doc_id", "line_no").alias("first")).join(edited, "line", "left"), "line_origins"
+        counted.select("line", F.struct("doc_id", "line_no").alias("first")).join(edited, "line", "left"), "line_origins"
     )
     repeated = F.col("edited").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first"))
     return lines.select("line", "doc_id", "line_no").join(origins, "line").where(repeated).groupBy("doc_id").agg(
@@ -180,9 +191,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The rows of `docs` with repeated lines taken out of `text`, and n_lines, n_removed.
 
-    Lines of fewer than MIN_WORDS words stay, as does the earliest copy of every line. A
-    null text stays null and has no lines. Rows that repeat a doc_id count as one
-    document, and rows with a null doc_id are left alone. Other columns pass through.
+    The earliest copy of every line stays, as do blank lines and lines of fewer than
+    MIN_WORDS words that fewer than MIN_DOCUMENTS documents hold. A null text stays null
+    and has no lines. Rows that repeat a doc_id count as one document, and rows with a
+    null doc_id are left alone. Other columns pass through.
     """
     repeated = materialize(repeated_lines(docs), "repeated_lines").select(
         F.col("doc_id").alias("repeated_in"), "repeated"
