@@ -29,13 +29,19 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
 DELIMITER = re.compile("[:=]")
-# name = "literal", name: literal, "name": 'literal', name := other_name
+# name = "literal", name: literal, "name": 'literal', name := other_name, and with a type
+# name: type = "literal", type name = "literal", name type = "literal". No part of a quoted
+# literal is read twice, so a long line takes linear time.
 PAIR = re.compile(
-    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
-    r"""(?:"([^"\\\n]{1,4096})"|'([^'\\\n]{1,4096})'|([\w+/.=~-]+))"""
+    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,80})["']?"""
+    r"""(?:(?:[ \t]*[?!]?:[ \t]*|[ \t]+)(?:&(?:'\w{1,40}[ \t]+)?|\*)?([A-Za-z_][\w.]{0,80}(?:[\[<][^="\n]{0,80}[\]>]|\[\])?)"""
+    r"""(?:[ \t]*\|[ \t]*[\w.]{1,80}){0,4}[?!*]?(?=[ \t]*:?=[ \t]*["']))?"""
+    r"""[ \t]*(?::=|=>|[:=])[ \t]*"""
+    r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|([\w+/.=~-]+))"""
 )
 NAME = re.compile(r"[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)*")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
+API_KEY = re.compile("api[_.-]?key", re.I)
 # Weights of the parts of a sensitive name.
 SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "credentials": 3,
@@ -47,13 +53,19 @@ MIN_LITERAL = 8
 
 
 def name_weight(name: str) -> int:
-    return sum(SENSITIVE.get(part.lower(), 0) for part in NAME_PARTS.findall(name))
+    return sum(SENSITIVE.get(part.lower(), 0) for part in NAME_PARTS.findall(API_KEY.sub("_apikey_", name)))
 
 
 def randomness(literal: str) -> float:
     """0 to 2: bits per character of the literal's own distribution, halved, for
-    literals without spaces that mix letters and digits."""
-    if " " in literal or literal.isalpha() or literal.isdigit():
+    literals that mix letters and digits. Of a literal with spaces its longest part is
+    judged if it is most of the literal, as in a key between its header and footer."""
+    if " " in literal:
+        part = max(literal.split(" "), key=len)
+        if 2 * len(part) <= len(literal):
+            return 0.0
+        literal = part
+    if literal.isalpha() or literal.isdigit():
         return 0.0
     counts = Counter(literal)
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
@@ -75,12 +87,14 @@ def literals(pairs: list[re.Match]) -> Iterator[tuple[int, int]]:
     values: dict[str, tuple[str, int, int]] = {}
     weights: Counter = Counter()
     for pair in pairs:
-        name, group = pair[1], pair.lastindex
+        group = pair.lastindex
         literal, start, end = pair[group], *pair.span(group)
-        if group == 4 and literal in values and NAME.fullmatch(literal):
+        if group == 5 and literal in values and NAME.fullmatch(literal):
             literal, start, end = values[literal]  # the name of a constant: take over its literal
-        values[name] = literal, start, end
-        weights[literal, start, end] = max(weights[literal, start, end], name_weight(name))
+        # Name and type stand in either order, so both count as names.
+        for name in (pair[1], NAME.match(pair[2])[0]) if pair[2] else (pair[1],):
+            values[name] = literal, start, end
+            weights[literal, start, end] = max(weights[literal, start, end], name_weight(name))
     for (literal, start, end), weight in weights.items():
         if weight and len(literal) >= MIN_LITERAL and weight + randomness(literal) >= MIN_SCORE:
             yield start, end
