@@ -1,17 +1,24 @@
 """Main text of web pages by two passes over their blocks.
 
 The markup is cut into blocks of text, each with its length, link density, stop-word
-density and the region it lies in. The first pass decides the clear blocks: page
-furniture (menus, sidebars, notices, comments and the like) is dropped, running text is
-kept. Short blocks that the first pass leaves open take the label of the nearest decided
-neighbour.
+density and the region it lies in. The first pass decides the clear blocks: marked page
+furniture (menus, sidebars, notices, comments and the like), lists of links and long text
+without stop words are dropped, running text is kept. Blocks that it leaves open take the
+label of the nearest decided neighbour; inside an article only neighbours in it count.
+
+A class name that speaks of furniture among other things ("content with-sidebar") may
+belong to a wrapper around the whole page. So it only raises a doubt, and the main text is
+looked for at the least doubt that holds a fair share of the page's running text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +40,7 @@ INLINE = frozenset(
     " small span strike strong sub sup time tt u var wbr br".split()
 )
 VOID = frozenset("br hr img input meta link area base col embed source track wbr param".split())
-FURNITURE = frozenset("nav footer aside form header menu dialog head".split())
+FURNITURE = frozenset("nav footer aside header menu dialog head".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent"
     " gdpr notice alert popup modal overlay sidebar sidenav menu nav navbar navigation breadcrumb breadcrumbs"
@@ -54,58 +61,69 @@ STOP_WORDS = frozenset(
 MANY_LINKS = 0.5
 LONG, SHORT = 140, 60
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.3, 0.15
+# Share of the running text from which on more doubtful regions are left out.
+FAIR_SHARE = 0.1
+
+
+class Region(NamedTuple):
+    kind: str  # "article", "furniture" or "page"
+    doubts: int  # elements around it whose class may mean furniture
 
 
 @dataclass
 class Block:
     text: str
     link_chars: int
-    region: str  # "article", "furniture" or "page"
+    region: Region
     heading: bool
 
-    def label(self, has_article: bool) -> bool | None:
-        """First pass: True for main text, False for the rest, None if open."""
-        if self.region == "furniture":
-            return False
-        links = self.link_chars / len(self.text)
-        if has_article:
-            if self.region != "article":
-                return False
-            return None if links > MANY_LINKS else True
-        if links > MANY_LINKS:
+    @property
+    def linked(self) -> bool:
+        return self.link_chars > MANY_LINKS * len(self.text)
+
+    @cached_property
+    def running(self) -> bool:
+        """Whether length and stop words show running text."""
+        if len(self.text) < SHORT:
             return False
         words = self.text.lower().split()
         stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if len(self.text) >= SHORT and stops >= MANY_STOP_WORDS or len(self.text) >= LONG and stops >= SOME_STOP_WORDS:
-            return True
-        return None if len(self.text) < LONG or self.heading else False
+        return stops >= (MANY_STOP_WORDS if len(self.text) < LONG else SOME_STOP_WORDS)
 
 
-def region_of(tag: str, attributes: str, outer: str) -> str:
+def region_of(tag: str, attributes: str, outer: Region) -> Region:
     """The region that an element opens inside region `outer`."""
-    if outer == "furniture":
+    if outer.kind == "furniture":
         return outer
-    words: set[str] = set()
+    furniture = outer._replace(kind="furniture")
+    names: set[str] = set()
+    clear = False
     for match in ATTRIBUTE.finditer(attributes) if attributes else ():
         name = match[1].lower()
         value = match[2] or match[3] or match[4] or ""
         if name == "hidden" and tag not in ("body", "html"):
-            return "furniture"
-        words.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
-    if tag not in ("body", "html"):
-        # The heading of an article may stand in a header of its own.
-        if tag in FURNITURE and not (tag == "header" and outer == "article") or words & FURNITURE_WORDS:
-            return "furniture"
-        if tag in ARTICLE or words & ARTICLE_WORDS:
-            return "article"
-    return outer
+            return furniture
+        words = set(re.findall("[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
+        clear = clear or bool(words) and words <= FURNITURE_WORDS
+        names |= words
+    if tag in ("body", "html"):
+        return outer
+    # The heading of an article may stand in a header of its own.
+    if tag in FURNITURE and not (tag == "header" and outer.kind == "article") or clear and tag not in ARTICLE:
+        return furniture
+    # Some pages stand in one form as a whole.
+    doubts = outer.doubts + (tag == "form" or bool(names & FURNITURE_WORDS))
+    if tag == "main":
+        return Region("article", 0)
+    article = tag in ARTICLE or doubts == outer.doubts and names & ARTICLE_WORDS
+    return Region("article" if article else outer.kind, doubts)
 
 
 def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, str]] = []
-    region, heading, in_link, link_chars, at = "page", False, False, 0, 0
+    open_tags: list[tuple[str, Region]] = []
+    region, heading, in_link, link_chars, at = Region("page", 0), False, False, 0, 0
 
     def end_block() -> None:
         nonlocal link_chars
@@ -133,7 +151,7 @@ def blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif tag == "a":
             in_link = not closes
-        if tag in INLINE and not (tag not in VOID and match[4] and not closes and region_of(tag, match[4], region) == "furniture"):
+        if tag in INLINE and not (tag not in VOID and match[4] and not closes and _leaves_text(region_of(tag, match[4], region), region)):
             if not closes or all(t != tag for t, _ in open_tags[-3:]):
                 continue
         end_block()
@@ -154,23 +172,65 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def _leaves_text(inner: Region, outer: Region) -> bool:
+    return inner.kind == "furniture" or inner.doubts > outer.doubts
+
+
+def accepted_doubts(found: list[Block]) -> int:
+    """The least doubt up to which the blocks hold a fair share of the running text.
+
+    Text in an article counts as running. A page without running text is judged by its
+    other blocks, long ones first.
+    """
+    plain = [b for b in found if not b.linked]
+    texts = (
+        [b for b in plain if b.running or b.region.kind == "article" and not b.heading]
+        or [b for b in plain if len(b.text) >= LONG] or plain
+    )
+    total, so_far = sum(len(b.text) for b in texts), 0
+    for block in sorted(texts, key=lambda b: b.region.doubts):
+        so_far += len(block.text)
+        if so_far >= FAIR_SHARE * total:
+            return block.region.doubts
+    return 0
+
+
+def first_labels(found: list[Block]) -> list[bool | None]:
+    """First pass: True for main text, False for the rest, None if open."""
+    # Without any running text the language is not one whose stop words are known.
+    known = any(b.running and not b.linked for b in found)
+    labels: list[bool | None] = []
+    for i, block in enumerate(found):
+        in_article = block.region.kind == "article"
+        if block.linked:
+            # A link may stand alone between the paragraphs of an article.
+            in_list = any(b.linked for b in found[max(0, i - 1) : i] + found[i + 1 : i + 2])
+            labels.append(None if in_article and not in_list else False)
+        elif block.running or len(block.text) >= LONG and not known:
+            labels.append(True)
+        else:
+            labels.append(None if len(block.text) < LONG or block.heading or in_article else False)
+    return labels
+
+
 def main_text(page: str) -> str:
     """The page's main text: its blocks in order, joined by one space."""
-    found = blocks(page)
-    has_article = any(b.region == "article" for b in found)
-    labels = [b.label(has_article) for b in found]
     # Marked page furniture says nothing about the blocks beside it.
-    decided = [i for i, label in enumerate(labels) if label is not None and found[i].region != "furniture"]
-    kept, after = [], 0
+    found = [b for b in blocks(page) if b.region.kind != "furniture"]
+    doubts = accepted_doubts(found)
+    found = [b for b in found if b.region.doubts <= doubts]
+    labels = first_labels(found)
+    decided = [i for i, label in enumerate(labels) if label is not None]
+    in_article = [i for i in decided if found[i].region.kind == "article"]
+    kept = []
     for i, block in enumerate(found):
-        while after < len(decided) and decided[after] < i:
-            after += 1
         label = labels[i]
         if label is None:
-            # Second pass. Of two equally near neighbours a heading follows the next, text the previous.
-            near = decided[max(0, after - 1) : after + 1]
-            ahead = -1 if block.heading else 1
-            label = labels[min(near, key=lambda j: (abs(j - i), ahead * j))] if near else True
+            # Second pass. A heading follows what comes next; between two equally near neighbours text stays.
+            near = in_article if block.region.kind == "article" else decided
+            at = bisect(near, i)
+            near = near[at : at + 1] if block.heading and at < len(near) else near[max(0, at - 1) : at + 1]
+            label = labels[min(near, key=lambda j: (abs(j - i), not labels[j]))] if near else True
         if label:
             kept.append(block.text)
     return " ".join(kept)
