@@ -34,6 +34,15 @@ def test_model_predicts_the_same_after_save_and_load_and_alone(spark):
     assert p == a[tid]
 
 
+def test_feature_stages_are_fitted_on_more_rows_than_the_forest(spark, monkeypatch):
+    sized = fraud_model.sized_for_training
+    monkeypatch.setattr(fraud_model, "sized_for_training", lambda rows: sized(rows, max_rows=60))
+    train, _ = training.split_model_inputs(spark, data_dir("sf0.01"))
+    imputer = fraud_model.train_model(train, **SMALL_FOREST).stages[0].surrogateDF.first()
+    means = train.select(*[F.avg(F.nanvl(c, F.lit(None))).alias(c) for c in ("latitude", "longitude")]).first()
+    assert (imputer["latitude"], imputer["longitude"]) == pytest.approx((means["latitude"], means["longitude"]))
+
+
 def test_feature_table_has_seventeen_features_without_gaps(spark):
     out = training.training_feature_table(spark, data_dir("odd"))
     assert out.columns[1:-1] == fraud_model.schema.FEATURES
