@@ -20,8 +20,16 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return _without(docs, materialize(quality.judge_documents(docs).where("not kept").select("doc_id"), "rejected"))
+    """Drop the documents that the quality rules reject.
+
+    The verdict depends on text and source, so it is passed on by a hash of both and the
+    id: rows without an id are judged too, and rows that share one each get their own.
+    """
+    judged_by = ("doc_id", "source", "text")
+    row = F.xxhash64(*judged_by, *[F.isnull(c) for c in judged_by])
+    rejected = quality.judge_documents(docs.withColumn("doc_id", row)).where("not kept")
+    rejected = materialize(rejected.select(F.col("doc_id").alias("rejected_row")).distinct(), "rejected")
+    return docs.join(rejected, row == F.col("rejected_row"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
