@@ -7,9 +7,10 @@ table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.llm import (
-    bpe, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, secret_scan, sharding, suffix_dedup,
+    bpe, class_model, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, secret_scan, sharding, suffix_dedup,
 )
 from cardwatch.sources.tables import read_table
 
@@ -63,3 +64,9 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of texts without passages that earlier documents have."""
     return suffix_dedup.repeated_passage_report(read_table(spark, base, "documents"))
+
+
+def score_language(spark: SparkSession, base: str) -> DataFrame:
+    """How probable texts are under a model of nine tenths of them."""
+    docs = read_table(spark, base, "documents")
+    return class_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
