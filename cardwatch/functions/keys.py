@@ -24,7 +24,3 @@ def location_key(*parts: Column) -> Column:
     h = F.hash(F.concat_ws("_", *parts))
     return F.when(h == F.lit(_INT_MIN), F.lit(0)).otherwise(F.abs(h))
 
-
-def fraud_key(transaction_id: Column) -> Column:
-    """A bigint per transaction id from 60 bits of its MD5, independent of partitioning."""
-    return F.conv(F.substring(F.md5(transaction_id), 1, 15), 16, 10).cast("bigint")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schema, session
+from cardwatch.functions import keys
 from cardwatch.operators import mapping, ordered
 
 CUSTOMER_KEY = ["customer_id", "card_type"]
@@ -56,6 +57,57 @@ def upsert_merchant_lookup(lookup: DataFrame, keys: DataFrame, run_time: Column
     return existing.unionByName(new_merchant_rows(keys, run_time))
 
 
+def extend_key_table(ids: DataFrame, folder: str, first: int = 1) -> DataFrame:
+    """The stored table of surrogate keys (id, key) after adding the texts of `ids` that it lacks.
+
+    Keys are numbers, so different ids never share one, and a key stays with its id in all
+    later runs. A new table starts at `first`.
+    """
+    spark = ids.sparkSession
+    known = session.stored_table(spark, folder, "id string, key bigint")
+    new = ids.where(F.col("id").isNotNull()).distinct().join(known, "id", "left_anti")
+    next_key = (known.agg(F.max("key")).first()[0] or first - 1) + 1
+    ranked = ordered.distinct_rank(new, "id").select(F.col("value").alias("id"), (F.col("rank") + F.lit(next_key)).alias("key"))
+    ranked.select("id", F.col("key").cast("bigint")).write.mode("append").parquet(folder)
+    return session.stored_table(spark, folder, "id string, key bigint")
+
+
+def _fill_key(rows: DataFrame, column: str, lacks: Column, names: Column, table: DataFrame) -> DataFrame:
+    """Fill `column` from a key table (id, key) where `lacks` holds. Only such rows are joined."""
+    found = rows.where(lacks).withColumn("_name", names).join(
+        table.select(F.col("id").alias("_id"), F.col("key").alias("_key")), F.col("_name") == F.col("_id"), "left"
+    )
+    filled = found.withColumn(column, F.col("_key").cast(rows.schema[column].dataType)).drop("_name", "_id", "_key")
+    return rows.where(~lacks).unionByName(filled)
+
+
+def complete_keys(clean: DataFrame, merchants: DataFrame, fraud_keys: str) -> DataFrame:
+    """Cleaned rows in which every null or blank surrogate key is derived.
+
+    Date_ID comes from the timestamp, Location_ID_SK from customer and address, Merchant ID
+    from the key of the merchant's name (null without a name), and Fraud_ID_SK from the
+    stored key table in folder `fraud_keys`, one key per Transaction ID (a null id counts as
+    an empty one). Keys that are there stay as they are. `clean` is read several times.
+    """
+    def blank(name: str) -> Column:
+        return F.coalesce(~_c(name).rlike(r"\S"), F.lit(True))
+
+    address = keys.location_key(*[_c(c) for c in ("Customer ID", "Address", "City", "Country")])
+    rows = clean.withColumns({
+        "Date_ID": F.when(blank("Date_ID"), keys.date_key(_c(schema.TIMESTAMP))).otherwise(_c("Date_ID")),
+        "Location_ID_SK": F.coalesce(_c("Location_ID_SK"), address),
+        "Merchant ID": _c("Merchant ID").cast("bigint"),
+    })
+    by_name = assign_merchant_keys(clean, merchants).select(F.col("merchant_name").alias("id"), F.col("merchant_key").alias("key"))
+    rows = _fill_key(rows, "Merchant ID", _c("Merchant ID").isNull(), _c("Merchant Name"), by_name)
+    # New keys start above the recorded ones, as far as those leave room.
+    given = clean.agg(F.max(F.when(_c("Fraud_ID_SK").try_cast("bigint") < 1 << 62, _c("Fraud_ID_SK").try_cast("bigint")))).first()[0]
+    transaction = F.coalesce(_c("Transaction ID"), F.lit(""))
+    lacking = clean.where(blank("Fraud_ID_SK")).select(transaction.alias("id"))
+    by_transaction = extend_key_table(lacking, fraud_keys, max(given or 0, 0) + 1)
+    return _fill_key(rows, "Fraud_ID_SK", blank("Fraud_ID_SK"), transaction, by_transaction)
+
+
 ORDER_MAPPING = [
     ("_ts", "_ts", "timestamp"), ("published_at", "published_at", "timestamp"),
     ("feed_partition", "feed_partition", "int"), ("feed_offset", "feed_offset", "bigint"),
@@ -130,6 +182,31 @@ def customer_dimension_history(clean: DataFrame) -> DataFrame:
     )
 
 
+def version_at(rows: DataFrame, history: DataFrame, time: str) -> DataFrame:
+    """Each row of `rows` with the customer version that was valid at its `time`.
+
+    `history` is `customer_dimension_history`. Rows match by customer_id and card_type, a
+    null card type as a value of its own. Without a valid version its columns are null;
+    they are valid_from, valid_to and the other attributes, in place of columns of `rows`
+    with the same names. Versions and rows are ordered together and each row takes the last
+    version before it, so a customer with many rows is spread over many tasks.
+    """
+    attributes = ["valid_from", "valid_to", *[c for c in CUSTOMER_ATTRIBUTES if c not in CUSTOMER_KEY]]
+    version = F.struct(*attributes)
+    row = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+    # Of versions that begin together, the one that lasts comes last.
+    end = F.coalesce("valid_to", F.to_timestamp(F.lit("9999-12-31")))
+    timeline = history.select(
+        *CUSTOMER_KEY, F.col("valid_from").alias("_at"), F.lit(0).alias("_kind"), end.alias("_end"), version.alias("_version"),
+    ).unionByName(
+        rows.select(*CUSTOMER_KEY, F.col(time).alias("_at"), F.lit(1).alias("_kind"), row.alias("_row")), allowMissingColumns=True
+    )
+    latest = ordered.carry_forward(timeline, CUSTOMER_KEY, ["_at", "_kind", "_end"], "_version", "_found").where("_kind = 1")
+    valid = F.col("_at").isNotNull() & (F.col("_found.valid_to").isNull() | (F.col("_at") < F.col("_found.valid_to")))
+    kept = [F.col(f"_row.`{c}`") for c in rows.columns if c not in attributes]
+    return latest.select(*kept, *[F.when(valid, F.col(f"_found.{c}")).alias(c) for c in attributes])
+
+
 def current_transactions(clean: DataFrame) -> DataFrame:
     """One row per Transaction ID, the latest by publishing time and then by place in
     the topic, with the number of `records` it stands for. Blank ids are left out."""

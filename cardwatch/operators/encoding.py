@@ -67,6 +67,32 @@ def label_encode(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
     return out.select(*keep, *[f"{c}_code" for c in cols])
 
 
+def learn_frequency_codes(df: DataFrame, cols: list[str]) -> DataFrame:
+    """A table (feature, value, code) of the values of text columns: each column's distinct
+    non-NULL values numbered from 0, the most frequent first, ties in binary order.
+
+    Values are counted and numbered over ranges and stay in the table, so a column may have
+    any number of them.
+    """
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in cols])))
+    counts = pairs.where("value is not null").groupBy("feature", "value").agg(F.count("*").alias("n"))
+    placed = counts.withColumn("_order", F.struct(-F.col("n"), "value"))
+    ranked = ordered.running_sums(placed, "feature", "_order", {"_rank": F.lit(1).cast("bigint")})
+    return ranked.select("feature", "value", (F.col("_rank") - 1).alias("code"))
+
+
+def apply_frequency_codes(df: DataFrame, codes: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
+    """`keep` and each column's code as `<col>_index`. NULL and values that are not in the
+    table get the number of the column's values in it."""
+    sizes = {r["feature"]: r["n"] for r in codes.groupBy("feature").agg(F.count("*").alias("n")).collect()}
+    out = df.select(*keep, *cols)
+    for c in cols:
+        table = codes.where(F.col("feature") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        code = F.coalesce("_code", F.lit(sizes.get(c, 0))).cast("double")
+        out = out.join(table, F.col(c) == F.col("_value"), "left").withColumn(f"{c}_index", code).drop("_value", "_code")
+    return out.select(*keep, *[f"{c}_index" for c in cols])
+
+
 def scale_population(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
     """z-scores with the population standard deviation (divisor n) over values that
     are neither NULL nor NaN; 0 when the deviation is 0; NULL or NaN stays NULL.

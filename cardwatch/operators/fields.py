@@ -65,14 +65,3 @@ def derive_location_key(decoded: DataFrame) -> DataFrame:
     parts = [_c("Customer ID"), _c("Address"), _c("City"), _c("Country")]
     return decoded.select(*KEY, keys.location_key(*parts).alias("location_key"))
 
-
-def with_derived_keys(clean: DataFrame) -> DataFrame:
-    """Fill the surrogate keys a record lacks: Date_ID from its timestamp and
-    Location_ID_SK from its customer and address text; keys present are kept."""
-    ts = _c(schema.TIMESTAMP)
-    loc = keys.location_key(_c("Customer ID"), _c("Address"), _c("City"), _c("Country"))
-    return clean.withColumns({
-        "Date_ID": F.coalesce(_c("Date_ID"), keys.date_key(ts)),
-        "Location_ID_SK": F.coalesce(_c("Location_ID_SK"), loc),
-        "Fraud_ID_SK": F.coalesce(_c("Fraud_ID_SK"), keys.fraud_key(_c("Transaction ID")).cast("string")),
-    })

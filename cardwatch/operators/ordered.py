@@ -204,3 +204,28 @@ def neighbour_in_order(df: DataFrame, keys: list[str], order: list[str], value:
     joined = local.join(carry, match, "left")
     filled = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))
     return joined.withColumn(out, filled).drop("_pid", "_first", "_carry", "_c_pid", *[f"_c_{k}" for k in keys])
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Add `out`: the latest non-NULL `value` among the rows with the same keys up to this
+    one in `order` order. Keys compare NULL-safely.
+
+    Spread over range partitions as `neighbour_in_order` is: the rows of a key that come
+    before its first value in a partition take the last one of the partitions before.
+    """
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    ranged = range_labelled(df, *[F.col(k) for k in keys], *order_cols)
+    upto = Window.partitionBy("_pid", *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn(out, F.last(value, ignorenulls=True).over(upto))
+    position = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order]))
+    runs = ranged.groupBy("_pid", *keys).agg(F.max_by(value, position).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = runs.select(
+        F.col("_pid").alias("_c_pid"), *[F.col(k).alias(f"_c_{k}") for k in keys],
+        F.last("_last", ignorenulls=True).over(earlier).alias("_carry"),
+    )
+    match = F.col("_pid") == F.col("_c_pid")
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    joined = local.join(carry, match, "left").withColumn(out, F.coalesce(out, "_carry"))
+    return joined.drop("_pid", "_carry", "_c_pid", *[f"_c_{k}" for k in keys])

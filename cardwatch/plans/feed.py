@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch import session
+from cardwatch import schema, session
 from cardwatch.functions import casts
-from cardwatch.operators import cleaning, dimensions, fields, mapping, quality, reports, star
+from cardwatch.operators import cleaning, dimensions, fields, mapping, quality, reports, star, velocity
 from cardwatch.sources import feed as feed_source
 from cardwatch.sources import staging, warehouse
 from cardwatch.sources.tables import read_table, spread
@@ -154,6 +154,25 @@ def stage_history_star(spark: SparkSession, base: str, target: str | None = None
     return target
 
 
+def stage_star_with_keys(spark: SparkSession, base: str, target: str | None = None,
+                         fraud_keys: str | None = None) -> DataFrame:
+    """Stage the star schema with every missing surrogate key derived, in place of earlier
+    tables below `target`. Returns the fact rows with their Location_ID_SK.
+
+    `fraud_keys` is the folder of the stored fraud keys; pass the same one in every run.
+    """
+    target = target or session.run_folder(spark, "staging")
+    clean = session.materialize(clean_transactions(spark, base), "cleaned_rows")
+    whole = session.materialize(
+        dimensions.complete_keys(clean, read_table(spark, base, "dwh_merchants"), fraud_keys or f"{target}/fraud_keys"),
+        "rows_with_keys",
+    )
+    session.discard(clean)
+    staging.replace_staging(star.build_star(whole), target)
+    names = [*schema.TRANSACTION_FACT, "Location_ID_SK"]
+    return whole.select(*[F.col(f"`{c}`").alias(schema.snake_case(c)) for c in names])
+
+
 def load_warehouse(spark: SparkSession, base: str, target: warehouse.WarehouseTarget | None = None,
                    mode: str = "append") -> DataFrame:
     """Stage the feed, read the staging files back as text, map them, and append
@@ -245,3 +264,8 @@ def customer_dimension_history(spark: SparkSession, base: str) -> DataFrame:
 def current_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Retries, redeliveries and status corrections settled into one row per transaction."""
     return dimensions.current_transactions(cleaned_rows(spark, base))
+
+
+def customer_velocity(spark: SparkSession, base: str) -> DataFrame:
+    """How fast each customer was spending just before every settled transaction."""
+    return velocity.customer_velocity(current_transactions(spark, base))

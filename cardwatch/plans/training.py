@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schema, session
-from cardwatch.functions import geo
-from cardwatch.operators import encoding, metrics, ordered, sampling, tuning
+from cardwatch.functions import casts, geo
+from cardwatch.operators import dimensions, drift, encoding, metrics, ordered, sampling, tuning
 from cardwatch.operators import model as fraud_model
+from cardwatch.plans import feed
 from cardwatch.sources.tables import read_table
 
 # Forest size for the job entry points; tests and quick runs pass smaller ones.
@@ -98,6 +99,40 @@ def training_feature_table(spark: SparkSession, base: str) -> DataFrame:
     return _features_with_label(fitted, inputs)
 
 
+def frequency_index(spark: SparkSession, base: str, codes_path: str | None = None) -> DataFrame:
+    """The feed's categorical features coded by their frequency in the labelled history.
+
+    The codes are stored in `codes_path`; codes that are there already are used as they are.
+    """
+    codes_path = codes_path or session.run_folder(spark, "frequency_codes")
+    codes = session.stored_table(spark, codes_path, "feature string, value string, code bigint")
+    if codes.isEmpty():
+        history = fraud_model.model_input_from_labelled(labelled(spark, base))
+        encoding.learn_frequency_codes(history, schema.CATEGORICAL_FEATURES).write.mode("append").parquet(codes_path)
+        codes = session.stored_table(spark, codes_path, "feature string, value string, code bigint")
+    keep = ["feed_partition", "feed_offset"]
+    inputs = fraud_model.model_input_from_clean(feed.cleaned_rows(spark, base, "scoring"), keep=keep)
+    return encoding.apply_frequency_codes(inputs, codes, schema.CATEGORICAL_FEATURES, keep)
+
+
+def feature_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """How far each model feature of the feed has moved from the labelled history."""
+    history = labelled(spark, base).withColumn("recurring", F.col("recurring_transaction_flag"))
+    clean = feed.cleaned_rows(spark, base, "scoring").withColumn("recurring", F.col("`Recurring Transaction Flag`"))
+    return drift.feature_drift(
+        drift.raw_features(fraud_model.model_input_from_labelled(history, with_label=False, keep=["recurring"]), "recurring"),
+        drift.raw_features(fraud_model.model_input_from_clean(clean, keep=["recurring"]), "recurring"),
+    )
+
+
+def customer_version_at_transaction(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled transactions with the customer attributes that were valid at their time."""
+    rows = labelled(spark, base).select(
+        "transaction_id", "customer_id", "card_type", casts.to_timestamp("transaction_date_time").alias("transaction_time")
+    )
+    return dimensions.version_at(rows, feed.customer_dimension_history(spark, base), "transaction_time")
+
+
 def _features_with_label(fitted: PipelineModel, inputs: DataFrame) -> DataFrame:
     out = fraud_model.feature_table(fitted, inputs, keep=["transaction_id", "label"])
     return out.select("transaction_id", *schema.FEATURES, "label")

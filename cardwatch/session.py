@@ -72,6 +72,13 @@ def materialize(df: DataFrame, job: str = "stored") -> DataFrame:
     return stored
 
 
+def stored_table(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """A Parquet table that may not exist yet; then it is empty."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    there = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+    return spark.read.schema(columns).parquet(folder) if there else spark.createDataFrame([], columns)
+
+
 def discard(*stored: DataFrame) -> None:
     """Delete results of `materialize` that no later step reads."""
     for table in stored:

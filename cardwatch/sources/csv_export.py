@@ -102,6 +102,32 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     return whole.unionByName(joined)
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The physical lines of all files below `folder`: file_name (path below it), line_no
+    and line.
+
+    Files are read in splits by many tasks, however large they are. A line's number is the
+    place in bytes where its split starts plus its number in the split: it grows with the
+    line's place in the file, but leaves gaps.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.toUri().getPath().rstrip("/")
+    # Paths are percent-encoded, with a plus sign as it is.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substring(full, F.locate(f"{root}/", full) + len(root) + 1, F.length(full))
+    lines = materialize(
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder).select(
+            name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"),
+        ),
+        "csv_lines",
+    )
+    splits = lines.groupBy("file_name", "split").agg(F.min("row").alias("first"))
+    return lines.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("split") + F.col("row") - F.col("first")).alias("line_no"), "line"
+    )
+
+
 def parse_source_csv(lines: DataFrame) -> DataFrame:
     """Records of CSV export lines: file_name, record_no (1-based data record number
     within the file, the header excluded) and the 52 source fields as text.

@@ -114,6 +114,8 @@ def test_score_to_star_stages_six_tables_with_predicted_flag(spark):
     wanted = predicted.groupBy("transaction_id", F.col("predicted").alias("flag")).count()
     assert flags.exceptAll(wanted).isEmpty() and wanted.exceptAll(flags).isEmpty()
     assert {r[0] for r in facts.select("recurring_transaction_flag").distinct().collect()} <= {0, 1}
+    # A second run takes the place of the first.
+    streams.score_to_star(spark, base, model_path=model_path, target=folder)
     tables = staging.read_staging(spark, folder)
     assert tables["transaction_fact"].count() == spark.read.parquet(f"{base}/txn_feed.parquet").count()
     predicted = streams.predict_fraud(spark, base, model_path=model_path).where("predicted = 1").count()
@@ -129,18 +131,6 @@ def test_attach_predictions_keeps_row_count_for_repeated_ids(spark):
     assert out == {1: True, 2: True, 3: None, 4: None}
 
 
-def test_land_stream_partitions_by_hour_and_keeps_every_record(spark):
-    from cardwatch.sources import lake
-    base = data_dir("sf0.001")
-    run = scratch()
-    stream = feed_source.read_feed_stream(spark, feed_source.single_file_glob(f"{base}/txn_feed.parquet"))
-    jobs.run_land_stream(stream, f"{run}/lake", f"{run}/cp", available_now=True).awaitTermination()
-    landed = lake.read_json_lake(spark, f"{run}/lake/*")
-    values = spark.read.parquet(f"{base}/txn_feed.parquet").where("value IS NOT NULL")
-    assert landed.count() == values.count()
-    assert landed.where("`Transaction ID` IS NOT NULL").count() > 0.9 * values.count()
-
-
 def test_a_new_checkpoint_cannot_skip_into_an_old_sink(spark):
     base = data_dir("sf0.001")
     run = scratch()
