@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -27,11 +28,21 @@ from cardwatch.llm.common import map_texts
 
 # Elements whose content is never text of the page.
 HIDDEN = "script|style|title|template|noscript|textarea|iframe|object|svg|math|select|button|datalist|canvas|audio|video"
-MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>",
-    re.I | re.S,
-)
+
+
+def _markup(attributes: str) -> re.Pattern:
+    """Comments, hidden elements as a whole, and tags with the given form of attributes."""
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b{attributes}(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
+        rf"|<(/?)([a-z][a-z0-9:-]*)({attributes})>|<[!?][^>]*>",
+        re.I | re.S,
+    )
+
+
+# A tag ends at the first > outside quotes.
+QUOTED = _markup(r"""(?:[^>"']+|"[^"]*"|'[^']*')*+""")
+# Once a quote is found that never closes, tags end at the first >.
+UNQUOTED = _markup("[^>]*+")
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 # Elements inside a line of text; any other tag ends a block.
@@ -119,6 +130,21 @@ def region_of(tag: str, attributes: str, outer: Region) -> Region:
     return Region("article" if article else outer.kind, doubts)
 
 
+def markup(page: str) -> Iterator[re.Match]:
+    """The page's markup from left to right, in time proportional to its length."""
+    pattern, last_end, at = QUOTED, page.rfind(">"), page.find("<")
+    while at >= 0:
+        match = None
+        # Behind the last > only a comment can begin.
+        if at < last_end or page.startswith("<!--", at):
+            match = pattern.match(page, at)
+            if not match and pattern is QUOTED and (match := UNQUOTED.match(page, at)):
+                pattern = UNQUOTED
+        if match:
+            yield match
+        at = page.find("<", match.end() if match else at + 1)
+
+
 def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
@@ -139,7 +165,7 @@ def blocks(page: str) -> list[Block]:
         if in_link:
             link_chars += len(text.strip())
 
-    for match in MARKUP.finditer(page):
+    for match in markup(page):
         if match.start() > at:
             add(page[at : match.start()])
         at = match.end()

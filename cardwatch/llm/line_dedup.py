@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm.common import join_texts, map_texts
 from cardwatch.llm.near_dedup import SPACES
 from cardwatch.llm.rolling import U64, SubstringHashes, mix
-from cardwatch.session import materialize
+from cardwatch.session import discard, materialize
 
 # A line of fewer words is dropped only if at least so many documents hold it.
 MIN_WORDS = 5
@@ -157,9 +157,14 @@ def edited_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .join(contents.select(F.col("place").alias("earliest"), F.col("content").alias("earlier")), "earliest")
         .select("place.line", "content", "earlier")
     )
-    return map_texts(
-        both, "line bigint, confirmed boolean", lambda: lambda line, a, b: (line, within_one_edit(a, b))
-    ).where("confirmed").select("line").distinct()
+    edited = materialize(
+        map_texts(
+            both, "line bigint, confirmed boolean", lambda: lambda line, a, b: (line, within_one_edit(a, b))
+        ).where("confirmed").select("line").distinct(),
+        "edited_lines",
+    )
+    discard(wanted, lines, earliest)
+    return edited
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -173,19 +178,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no", "short", "halves")).alias("first")).select("line", "first.*"),
         "first_lines",
     )
-    edited = materialize(edited_lines(docs, firsts).withColumn("edited", F.lit(True)), "edited_lines")
+    edited = edited_lines(docs, firsts)
     widespread = (
         lines.where("short").select("line", "doc_id").distinct()
         .groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("line")
     )
     counted = firsts.where("not short").unionByName(firsts.where("short").join(widespread, "line", "left_semi"))
     origins = materialize(
-        counted.select("line", F.struct("doc_id", "line_no").alias("first")).join(edited, "line", "left"), "line_origins"
+        counted.select("line", F.struct("doc_id", "line_no").alias("first")).join(
+            edited.withColumn("edited", F.lit(True)), "line", "left"
+        ),
+        "line_origins",
     )
     repeated = F.col("edited").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first"))
-    return lines.select("line", "doc_id", "line_no").join(origins, "line").where(repeated).groupBy("doc_id").agg(
-        F.collect_set("line_no").alias("repeated")
+    found = materialize(
+        lines.select("line", "doc_id", "line_no").join(origins, "line").where(repeated).groupBy("doc_id").agg(
+            F.collect_set("line_no").alias("repeated")
+        ),
+        "repeated_lines",
     )
+    discard(lines, firsts, edited, origins)
+    return found
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -196,13 +209,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     and has no lines. Rows that repeat a doc_id count as one document, and rows with a
     null doc_id are left alone. Other columns pass through.
     """
-    repeated = materialize(repeated_lines(docs), "repeated_lines").select(
-        F.col("doc_id").alias("repeated_in"), "repeated"
-    )
+    repeated = repeated_lines(docs).select(F.col("doc_id").alias("repeated_in"), "repeated")
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = join_texts(row, repeated, F.col("row.doc_id") == F.col("repeated_in"), "left")
     lines = F.split("row.text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("repeated", i)), "\n")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
+    kept = F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
     return joined.select(
         *[
             F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(kept).alias(c) if c == "text"

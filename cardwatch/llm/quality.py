@@ -1,21 +1,22 @@
 """Quality rules for documents, with a verdict on each host.
 
-Every text is measured once. A text that breaks a hard rule is rejected. One that only
-looks like junk (too many symbols, mostly capitals) is judged with its host: the host's
-share of such texts is shrunk towards the share of all hosts by a beta prior fitted to
-them, and the text is kept only where the host is reliable. Texts that break no rule are
-always kept.
+A text that breaks a hard rule is rejected. One that looks like junk (too many symbols,
+mostly capitals) is judged with its host: the host's share of such texts is shrunk towards
+the share of all hosts by a beta prior fitted to them. Where that rate is far below the
+prior's mean, the host is reliable and such texts stay. Where it is far above, texts go that
+are only half as bad. Texts that come nowhere near a limit are always kept.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.common import map_texts, words
-from cardwatch.session import materialize
+from cardwatch.session import discard, materialize
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -24,12 +25,16 @@ MAX_REPEATED_SHARE = 0.5
 # Soft rules.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_CAPITALS_SHARE = 0.3
-# A host whose shrunk share of soft failures is at most this is reliable.
-RELIABLE_HOST_RATE = 0.02
+# The share of a soft limit from which a text is suspect.
+SUSPECT_SHARE = 0.5
+# A host is reliable below this share of the prior's mean, and unreliable above that one.
+RELIABLE, UNRELIABLE = 0.5, 2.0
+# How bad a text is.
+CLEAN, SUSPECT, SOFT_FAILED, BASE_FAILED = range(4)
 
 MEASURES = (
     "doc_id bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint,"
-    " n_dup_lines bigint, n_repeat_words bigint, n_capitals bigint"
+    " n_dup_lines bigint, n_repeat_words bigint, severity int"
 )
 
 
@@ -55,26 +60,32 @@ def repeated_lines(text: str) -> int:
 def measure(doc_id: int | None, host: str | None, text: str | None) -> tuple:
     text = text or ""
     found = words(text)
-    return (
-        doc_id, host, len(found),
-        len(text) - sum(map(text.count, SPACES)),
-        sum(map(text.count, SYMBOLS)),
-        repeated_lines(text),
-        repeated_words(found),
-        0 if text.islower() else sum(map(str.isupper, text)),
-    )
+    word_chars = len(text) - sum(map(text.count, SPACES))
+    n_symbols, n_repeated = sum(map(text.count, SYMBOLS)), repeated_words(found)
+    n_capitals = 0 if text.islower() else sum(map(str.isupper, text))
+
+    def junk(share: float) -> bool:
+        return (
+            n_symbols > share * MAX_SYMBOLS_PER_WORD * len(found) or n_capitals > share * MAX_CAPITALS_SHARE * word_chars
+        )
+
+    if len(found) < MIN_WORDS or n_repeated > MAX_REPEATED_SHARE * len(found):
+        severity = BASE_FAILED
+    else:
+        severity = SOFT_FAILED if junk(1) else SUSPECT if junk(SUSPECT_SHARE) else CLEAN
+    return doc_id, host, len(found), word_chars, n_symbols, repeated_lines(text), n_repeated, severity
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """host, n_documents, n_failed and failure_rate, shrunk by an empirical beta prior.
+    """host, n_documents, n_failed, failure_rate and tolerated, the worst severity that stays.
 
-    The prior's mean and strength come from the mean and variance of the hosts' own
-    rates. With one host, or hosts that all agree, the rates stay close to the mean.
+    Of the texts that pass the hard rules, failures are those that look like junk. Rates
+    are shrunk by a beta prior whose mean and strength come from the mean and variance of
+    the hosts' own rates. With one host, or hosts that all agree, they stay close to the mean.
     """
     hosts = materialize(
-        measured.groupBy("host").agg(
-            F.count("*").alias("n_documents"),
-            F.coalesce(F.sum(F.col("soft_failed").cast("long")), F.lit(0)).alias("n_failed"),
+        measured.where(F.col("severity") < BASE_FAILED).groupBy("host").agg(
+            F.count("*").alias("n_documents"), F.count_if(F.col("severity") == SOFT_FAILED).alias("n_failed"),
         ),
         "host_counts",
     )
@@ -89,11 +100,22 @@ def host_rates(measured: DataFrame) -> DataFrame:
     # What the rates vary beyond the noise of drawing n documents.
     variance = max((prior["variance"] or 0.0) - spread * (prior["noise"] or 0.0), spread / 1000, 1e-9)
     strength = max(spread / variance - 1, 1.0)
+    rate = F.col("failure_rate")
     return hosts.withColumn(
         "failure_rate", (F.col("n_failed") + mean * strength) / (F.col("n_documents") + strength)
+    ).withColumn(
+        "tolerated",
+        F.when(rate < RELIABLE * mean, SOFT_FAILED).when(rate > UNRELIABLE * mean, CLEAN).otherwise(SUSPECT),
     )
 
 
+def _measured(docs: DataFrame, host_column: str) -> DataFrame:
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), F.col(host_column).cast("string"), F.col("text").cast("string")
+    )
+    return materialize(map_texts(texts, MEASURES, lambda: measure), "quality_measures")
+
+
 def judge_documents(docs: DataFrame, host_column: str = "source") -> DataFrame:
     """One row per input row: doc_id, the measures, base_failed, soft_failed,
     host_failure_rate and kept.
@@ -101,24 +123,30 @@ def judge_documents(docs: DataFrame, host_column: str = "source") -> DataFrame:
     A null text has no words and fails. Documents without a host share one verdict.
     Repeated rows each get a row; other columns are ignored.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.col(host_column).cast("string"), F.col("text").cast("string")
-    )
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words")
-    )
-    soft_failed = (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words")) | (
-        F.col("n_capitals") > MAX_CAPITALS_SHARE * F.col("word_chars")
-    )
-    measured = materialize(
-        map_texts(texts, MEASURES, lambda: measure)
-        .withColumns({"base_failed": base_failed, "soft_failed": soft_failed}),
-        "quality_measures",
-    )
-    rates = host_rates(measured).select(F.col("host").alias("rated_host"), "failure_rate")
-    reliable = F.col("failure_rate") <= RELIABLE_HOST_RATE
+    measured = _measured(docs, host_column)
+    rates = host_rates(measured).select(F.col("host").alias("rated_host"), "failure_rate", "tolerated")
+    severity = F.col("severity")
     return measured.join(rates, F.col("host").eqNullSafe(F.col("rated_host")), "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (~F.col("soft_failed") | reliable)).alias("kept"),
-        "soft_failed", F.col("failure_rate").alias("host_failure_rate"),
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (severity == BASE_FAILED).alias("base_failed"),
+        F.coalesce(severity <= F.col("tolerated"), F.lit(False)).alias("kept"),
+        (severity == SOFT_FAILED).alias("soft_failed"), F.col("failure_rate").alias("host_failure_rate"),
     )
+
+
+def keep_good_documents(docs: DataFrame, host_column: str = "source") -> DataFrame:
+    """The rows of `docs` that `judge_documents` keeps, with all their columns.
+
+    Texts are measured a second time where they are, instead of being shuffled to meet their
+    verdicts: only the table of hosts is joined.
+    """
+    @F.pandas_udf("int")
+    def severity(texts: pd.Series) -> pd.Series:
+        return pd.Series([measure(None, None, text)[-1] for text in texts], dtype="int32")
+
+    measured = _measured(docs, host_column)
+    hosts = materialize(host_rates(measured).select(F.struct("host", "tolerated").alias("_host")), "host_verdicts")
+    discard(measured)
+    judged = docs.select("*", severity(F.col("text").cast("string")).alias("_severity"))
+    same = F.col(f"`{host_column}`").cast("string").eqNullSafe(F.col("_host.host"))
+    return judged.join(hosts, same).where("_severity <= _host.tolerated").select(*[F.col(f"`{c}`") for c in docs.columns])
