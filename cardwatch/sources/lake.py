@@ -25,10 +25,10 @@ def read_json_lake(spark: SparkSession, path: str) -> DataFrame:
 def read_hourly_lake(spark: SparkSession, lake: str) -> DataFrame:
     """All landed records below the lake's root with `lake_hour` (yyyy/MM/dd/HH), which
     prunes folders when filtered by year, month, day or hour."""
-    folders = [T.StructField(name, T.StringType()) for name in [*HOUR_FOLDERS, "batch"]]
+    folders = [T.StructField(name, T.StringType()) for name in HOUR_FOLDERS]
     records = spark.read.schema(T.StructType(RECORD_SCHEMA.fields + folders)).option(
         "columnNameOfCorruptRecord", CORRUPT).json(lake)
-    return records.withColumn("lake_hour", F.concat_ws("/", *HOUR_FOLDERS)).drop(CORRUPT, "batch")
+    return records.withColumn("lake_hour", F.concat_ws("/", *HOUR_FOLDERS)).drop(CORRUPT)
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import bpe, line_dedup, mixing, near_dedup, quality
-from cardwatch.session import materialize
+from cardwatch.llm.common import join_texts
+from cardwatch.session import discard, materialize
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -20,25 +21,22 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop the documents that the quality rules reject.
-
-    The verdict depends on text and source, so it is passed on by a hash of both and the
-    id: rows without an id are judged too, and rows that share one each get their own.
-    """
-    judged_by = ("doc_id", "source", "text")
-    row = F.xxhash64(*judged_by, *[F.isnull(c) for c in judged_by])
-    rejected = quality.judge_documents(docs.withColumn("doc_id", row)).where("not kept")
-    rejected = materialize(rejected.select(F.col("doc_id").alias("rejected_row")).distinct(), "rejected")
-    return docs.join(rejected, row == F.col("rejected_row"), "left_anti")
+    """Drop the documents that the quality rules reject; every row gets a verdict of its own."""
+    return quality.keep_good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Take repeated lines out of the texts; drop documents of which nothing is left."""
-    found = line_dedup.drop_repeated_lines(docs)
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    # Other columns travel together, so none can clash with the operator's own.
+    others = F.struct(F.lit(True).alias("_row"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others.alias("row")))
     left = F.coalesce(F.regexp_like("text", F.lit(mixing.WORD)), F.lit(False))
-    return found.where((F.col("n_removed") == 0) | left).select(*[F.col(f"`{c}`") for c in docs.columns])
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return found.where((F.col("n_removed") == 0) | left).select(
+        *[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -58,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     )
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return (
-        row.join(copies, F.col("row.doc_id").eqNullSafe(F.col("mixed_id")))
+        join_texts(row, copies, F.col("row.doc_id").eqNullSafe(F.col("mixed_id")))
         .select("row", F.explode(F.sequence(F.lit(1), F.col("mixed_copies").cast("int"))))
         .select("row.*")
     )
@@ -80,7 +78,9 @@ STAGES = [
 
 def run(spark: SparkSession, base: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
-    docs = spark.read.parquet(f"{base}/documents.parquet")
+    docs, stored = spark.read.parquet(f"{base}/documents.parquet"), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, base), name.replace(" ", "_"))
+        discard(*stored)
+        stored = [docs]
     return docs

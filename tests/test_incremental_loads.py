@@ -21,7 +21,7 @@ def same_rows(a, b):
 
 
 def test_landed_lake_holds_every_record_by_hour(spark, tmp_path):
-    base = data_dir("odd")
+    base = data_dir("sf0.001")
     landed = streams.land_feed_stream(spark, base, str(tmp_path / "run"))
     decoded = feed.decode_feed_records(spark, base)
     hour = F.date_format("published_at", "yyyy/MM/dd/HH").alias("lake_hour")
@@ -30,7 +30,7 @@ def test_landed_lake_holds_every_record_by_hour(spark, tmp_path):
     assert lake.read_json_lake(spark, str(tmp_path / "run/lake" / lake.HISTORY_GLOB)).count() == decoded.count()
 
 
-def test_a_replayed_batch_lands_once(spark, tmp_path, monkeypatch):
+def test_a_replayed_batch_lands_once(spark, tmp_path):
     def publish(name, n):
         rows = [(0, i, datetime(2024, 5, 1) + timedelta(minutes=i), None, value) for i, value in enumerate([
             json.dumps({"Transaction ID": f"{name}{i}", "Transaction Notes": 'é "x"\n\r', "Currency": ""}) for i in range(n)
@@ -44,18 +44,10 @@ def test_a_replayed_batch_lands_once(spark, tmp_path, monkeypatch):
     publish("a", 100)
     land().awaitTermination()
     publish("b", 50)
-    start = jobs._start
-
-    def stop_after_writing(stream, write, *args, **kwargs):
-        def failing(batch, batch_id):
-            write(batch, batch_id)
-            raise RuntimeError("stopped before the batch was marked as done")
-        return start(stream, failing, *args, **kwargs)
-
-    monkeypatch.setattr(jobs, "_start", stop_after_writing)
-    with pytest.raises(Exception, match="stopped before"):
-        land().awaitTermination()
-    monkeypatch.undo()
+    land().awaitTermination()
+    # As if the run had stopped before it marked the second batch as done.
+    for mark in ("1", ".1.crc"):
+        (tmp_path / "checkpoint/commits" / mark).unlink()
     land().awaitTermination()
     land().awaitTermination()
     landed = lake.read_hourly_lake(spark, str(tmp_path / "lake"))
