@@ -10,10 +10,12 @@ are only half as bad. Texts that come nowhere near a limit are always kept.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cardwatch.llm.common import map_texts, words
 from cardwatch.session import discard, materialize
@@ -29,6 +31,8 @@ MAX_CAPITALS_SHARE = 0.3
 SUSPECT_SHARE = 0.5
 # A host is reliable below this share of the prior's mean, and unreliable above that one.
 RELIABLE, UNRELIABLE = 0.5, 2.0
+# Texts that a task hands over at once.
+ROWS = 256
 # How bad a text is.
 CLEAN, SUSPECT, SOFT_FAILED, BASE_FAILED = range(4)
 
@@ -140,13 +144,18 @@ def keep_good_documents(docs: DataFrame, host_column: str = "source") -> DataFra
     Texts are measured a second time where they are, instead of being shuffled to meet their
     verdicts: only the table of hosts is joined.
     """
-    @F.pandas_udf("int")
-    def severity(texts: pd.Series) -> pd.Series:
-        return pd.Series([measure(None, None, text)[-1] for text in texts], dtype="int32")
+    at = docs.columns.index("text")
+
+    def with_severity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS):
+                block = batch.slice(first, ROWS)
+                found = [measure(None, None, text.as_py())[-1] for text in block.column(at)]
+                yield block.append_column("_severity", pa.array(found, pa.int32()))
 
     measured = _measured(docs, host_column)
     hosts = materialize(host_rates(measured).select(F.struct("host", "tolerated").alias("_host")), "host_verdicts")
     discard(measured)
-    judged = docs.select("*", severity(F.col("text").cast("string")).alias("_severity"))
+    judged = docs.mapInArrow(with_severity, StructType([*docs.schema.fields, StructField("_severity", IntegerType())]))
     same = F.col(f"`{host_column}`").cast("string").eqNullSafe(F.col("_host.host"))
     return judged.join(hosts, same).where("_severity <= _host.tolerated").select(*[F.col(f"`{c}`") for c in docs.columns])
