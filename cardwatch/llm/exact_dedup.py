@@ -59,14 +59,15 @@ def deduplicate(docs: DataFrame, table: str) -> DataFrame:
     digests = materialize(text_digests(docs), "text_digests")
     add_digests(digests, table)
     index = docs.sparkSession.table(table)
-    hot = index.where(F.col("group_size") * HOT_SHARE > digests.count())
+    frequent = digests.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") * HOT_SHARE > digests.count())
+    hot = index.join(F.broadcast(frequent.select("digest")), "digest", "left_semi")
     # Frequent texts find their keeper by broadcast, all others in their bucket.
     marked = digests.join(
         F.broadcast(hot.select("digest", F.struct("keep_id", "group_size").alias("hot"))), "digest", "left"
     )
-    frequent = marked.where(F.col("hot").isNotNull()).select("digest", "doc_id", "hot.*")
+    by_broadcast = marked.where(F.col("hot").isNotNull()).select("digest", "doc_id", "hot.*")
     others = marked.where(F.col("hot").isNull()).select("digest", "doc_id").join(index.hint("merge"), "digest")
-    return frequent.unionByName(others).select(
+    return by_broadcast.unionByName(others).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
