@@ -101,3 +101,30 @@ def audit_keys(tables: dict[str, DataFrame]) -> DataFrame:
         ).select(F.lit(relationship).alias("relationship"), "*")
 
     return reduce(DataFrame.unionByName, [audit(*r) for r in RELATIONSHIPS])
+
+
+def _latest_values(clean: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The latest record's values per key, so that a join on the key repeats no row."""
+    place = F.struct("published_at", "feed_partition", "feed_offset", "lake_path")
+    values = F.struct(*[F.col(f"`{c}`").alias(schema.snake_case(c)) for c in columns])
+    name = schema.snake_case(key)
+    return clean.where(F.col(f"`{key}`").isNotNull()).groupBy(F.col(f"`{key}`").alias(name)).agg(
+        F.max_by(values, place).alias("latest")
+    ).select(name, "latest.*")
+
+
+def dashboard_table(clean: DataFrame) -> DataFrame:
+    """The star schema as one wide table: every fact row once, with its merchant, its
+    customer and that customer's location as their latest records describe them."""
+    facts = clean.select(
+        F.col("`Transaction ID`").alias("transaction_id"), F.col(f"`{schema.TIMESTAMP}`").alias("transaction_time"),
+        *[F.col(f"`{c}`").alias(schema.snake_case(c)) for c in (
+            "Transaction Amount", "Currency", "Transaction Channel", "Transaction Status", "Fraud Flag", "Customer ID", "Merchant ID",
+        )],
+    )
+    merchants = _latest_values(clean, "Merchant ID", ["Merchant Name"])
+    locations = _latest_values(clean, "Location_ID_SK", ["City", "Customer State"])
+    customers = _latest_values(clean, "Customer ID", ["Country", "Income Bracket", "Bank Name", "Location_ID_SK"])
+    customers = customers.join(locations, schema.snake_case("Location_ID_SK"), "left")
+    wide = facts.join(merchants, "merchant_id", "left").join(customers, "customer_id", "left")
+    return wide.select(*facts.columns, "merchant_name", "country", "income_bracket", "bank_name", "location_id_sk", "city", "customer_state")

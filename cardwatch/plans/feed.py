@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import schema, session
 from cardwatch.functions import casts
-from cardwatch.operators import cleaning, dimensions, fields, mapping, quality, reports, star, velocity
+from cardwatch.operators import cleaning, dimensions, fields, mapping, quality, reports, rings, star, velocity
 from cardwatch.sources import feed as feed_source
 from cardwatch.sources import staging, warehouse
 from cardwatch.sources.tables import read_table, spread
@@ -269,3 +269,13 @@ def current_transactions(spark: SparkSession, base: str) -> DataFrame:
 def customer_velocity(spark: SparkSession, base: str) -> DataFrame:
     """How fast each customer was spending just before every settled transaction."""
     return velocity.customer_velocity(current_transactions(spark, base))
+
+
+def customer_rings(spark: SparkSession, base: str) -> DataFrame:
+    """Which customers hang together by shared cards and phone numbers."""
+    return rings.customer_rings(cleaned_rows(spark, base))
+
+
+def dashboard_table(spark: SparkSession, base: str) -> DataFrame:
+    """The wide table that dashboards read."""
+    return star.dashboard_table(session.materialize(cleaned_rows(spark, base), "cleaned_rows"))
