@@ -226,14 +226,16 @@ def first_labels(found: list[Block]) -> list[bool | None]:
     # Without any running text the language is not one whose stop words are known.
     known = any(b.running and not b.linked for b in found)
     labels: list[bool | None] = []
+    begun = False
     for i, block in enumerate(found):
         in_article = block.region.kind == "article"
         if block.linked:
-            # A link may stand alone between the paragraphs of an article.
+            # A link may stand alone in an article. A list of them is a menu unless text comes before it.
             in_list = any(b.linked for b in found[max(0, i - 1) : i] + found[i + 1 : i + 2])
-            labels.append(None if in_article and not in_list else False)
+            labels.append(None if in_article and (begun or not in_list) else False)
         elif block.running or len(block.text) >= LONG and not known:
             labels.append(True)
+            begun = begun or in_article
         else:
             labels.append(None if len(block.text) < LONG or block.heading or in_article else False)
     return labels

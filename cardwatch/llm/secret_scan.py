@@ -1,9 +1,10 @@
 """Secrets in source code, configuration and prose.
 
 Three plain patterns find values that look like secrets by themselves. On top of them,
-lines with `=` or `:` are read as assignments: names are paired with the literals they
-get, names that are assigned another name take over its literal, and a literal is scored
-by how sensitive the names are that it reaches and by how random it looks.
+source code and configuration are read as assignments: names are paired with the literals
+they get, names that are assigned another name take over its literal, and a literal is
+scored by how sensitive the names are that it reaches and by how random it looks. Elements
+of XML name their content, and a password in a URL needs no name.
 """
 
 from __future__ import annotations
@@ -29,16 +30,31 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
 DELIMITER = re.compile("[:=]")
-# name = "literal", name: literal, "name": 'literal', name := other_name, and with a type
-# name: type = "literal", type name = "literal", name type = "literal". No part of a quoted
-# literal is read twice, so a long line takes linear time.
-PAIR = re.compile(
+# What stands before a value: name =, name:, "name": and name :=, also with a type as in
+# name: type =, type name = and name type =.
+TARGET = re.compile(
     r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,80})["']?"""
     r"""(?:(?:[ \t]*[?!]?:[ \t]*|[ \t]+)(?:&(?:'\w{1,40}[ \t]+)?|\*)?([A-Za-z_][\w.]{0,80}(?:[\[<][^="\n]{0,80}[\]>]|\[\])?)"""
-    r"""(?:[ \t]*\|[ \t]*[\w.]{1,80}){0,4}[?!*]?(?=[ \t]*:?=[ \t]*["']))?"""
+    r"""(?:[ \t]*\|[ \t]*[\w.]{1,80}){0,4}[?!*]?(?=[ \t]*:?=[ \t]*[A-Za-z]{0,2}["'`]))?"""
     r"""[ \t]*(?::=|=>|[:=])[ \t]*"""
-    r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|([\w+/.=~-]+))"""
 )
+# String literals, with the prefixes that some languages put before them. No part of one is
+# read twice, so a long one takes linear time.
+STRING = re.compile(
+    r"[A-Za-z]{0,2}(?:\"{3}(.+?)\"{3}|'{3}(.+?)'{3}"
+    r"""|"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|`([^`\n]++)`)""", re.S
+)
+PLAIN = re.compile(r"[\w+/.=~-]+")
+CALL = re.compile(r"(?:new[ \t]+)?([A-Za-z_][\w.:]{0,200})\(")
+BETWEEN_ARGUMENTS = re.compile(r"""[^"'`()=:\n]*+""")
+# Calls whose first argument names what to look up.
+LOOKUP = re.compile("get|env|read|load|fetch|find|lookup|query|param|config", re.I)
+# The value to take if the one before is missing.
+OTHERWISE = re.compile(r"[^\S\n]*\)?[^\S\n]*(?:\bor\b|\|\||\?\?|\?:)[^\S\n]*")
+# A value that has the next line to itself, as YAML allows.
+NEXT_LINE = re.compile(r"""(?:[|>][+-]?)?[ \t]*\r?\n[ \t]+(?=(?:"[^"\n]*"|'[^'\n]*'|[\w+/.=~-]+)[ \t]*\r?(?:\n|\Z))""")
+ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]{0,80})(?:\s[^<>]*+)?>([^<>]++)</\1>")
+URL_PASSWORD = re.compile(r"://[^\s:/@\"']{0,200}:([^\s:/@\"'<>{}$]{1,500})@")
 NAME = re.compile(r"[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)*")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 API_KEY = re.compile("api[_.-]?key", re.I)
@@ -82,21 +98,59 @@ def lines_with_delimiter(text: str) -> Iterator[tuple[int, int]]:
         at = DELIMITER.search(text, end)
 
 
-def literals(pairs: list[re.Match]) -> Iterator[tuple[int, int]]:
-    """Spans of the literals that reach sensitive names."""
-    values: dict[str, tuple[str, int, int]] = {}
-    weights: Counter = Counter()
-    for pair in pairs:
-        group = pair.lastindex
-        literal, start, end = pair[group], *pair.span(group)
-        if group == 5 and literal in values and NAME.fullmatch(literal):
-            literal, start, end = values[literal]  # the name of a constant: take over its literal
+def values_at(text: str, at: int) -> Iterator[tuple[int, int]]:
+    """Spans of the literals and names that the expression at `at` may give: a string, a plain
+    value, the strings handed to a call, and what stands in for a missing value."""
+    if following := NEXT_LINE.match(text, at):
+        at = following.end()
+    while True:
+        if string := STRING.match(text, at):
+            yield string.span(string.lastindex)
+            at = string.end()
+        elif call := CALL.match(text, at):
+            at, strings = call.end(), []
+            while True:
+                at = BETWEEN_ARGUMENTS.match(text, at).end()
+                if not (string := STRING.match(text, at)):
+                    break
+                strings.append(string.span(string.lastindex))
+                at = string.end()
+            yield from strings[1:] if LOOKUP.search(call[1]) else strings
+        elif plain := PLAIN.match(text, at):
+            at = plain.end()
+            # A name with a stand-in is looked up elsewhere.
+            if not OTHERWISE.match(text, at):
+                yield plain.span()
+        else:
+            return
+        if not (otherwise := OTHERWISE.match(text, at)):
+            return
+        at = otherwise.end()
+
+
+def assignments(text: str, start: int, end: int) -> Iterator[tuple[tuple[str, ...], int, int]]:
+    """(names, start and end of the value) for what is assigned in a line of `text`."""
+    for target in TARGET.finditer(text, start, end):
         # Name and type stand in either order, so both count as names.
-        for name in (pair[1], NAME.match(pair[2])[0]) if pair[2] else (pair[1],):
-            values[name] = literal, start, end
-            weights[literal, start, end] = max(weights[literal, start, end], name_weight(name))
-    for (literal, start, end), weight in weights.items():
-        if weight and len(literal) >= MIN_LITERAL and weight + randomness(literal) >= MIN_SCORE:
+        names = (target[1], NAME.match(target[2])[0]) if target[2] else (target[1],)
+        for value in values_at(text, target.end()):
+            yield names, *value
+
+
+def literals(text: str, pairs: list[tuple[tuple[str, ...], int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans of the literals that reach sensitive names."""
+    values: dict[str, tuple[int, int]] = {}
+    weights: dict[tuple[int, int], int] = {}
+    for names, *span in pairs:
+        span = tuple(span)
+        # A name of at most 81 characters may be that of a constant: take over its literal.
+        if span[1] - span[0] <= 81 and text[span[0] - 1 : span[0]] not in ('"', "'", "`"):
+            span = values.get(text[slice(*span)], span)
+        for name in names:
+            values[name] = span
+            weights[span] = max(weights.get(span, 0), name_weight(name))
+    for (start, end), weight in weights.items():
+        if weight and end - start >= MIN_LITERAL and weight + randomness(text[start:end]) >= MIN_SCORE:
             yield start, end
 
 
@@ -106,11 +160,16 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     for start, end in lines_with_delimiter(text):
         # No match of these two crosses a line.
         found += [_span(m, 0) for m in ASSIGN.finditer(text, start, end) if len(m[2]) >= MIN_ASSIGNED]
-        pairs += PAIR.finditer(text, start, end)
+        pairs += assignments(text, start, end)
+    if "</" in text:
+        pairs += [((m[1],), *m.span(2)) for m in ELEMENT.finditer(text)]
     if "AKIA" in text:
         found += [_span(m, 1) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [_span(m, 2) for m in HEX.finditer(text)]
-    found += [(start, 3, end) for start, end in literals(pairs)]
+    spans = set(literals(text, pairs))
+    if "://" in text:
+        spans |= {m.span(1) for m in URL_PASSWORD.finditer(text)}
+    found += [(start, 3, end) for start, end in spans]
     return sorted(found)
 
 
