@@ -64,7 +64,7 @@ def materialize(df: DataFrame, job: str = "stored") -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
     try:
-        df.write.parquet(folder)
+        df.write.option("compression", "zstd").parquet(folder)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     stored = spark.read.schema(df.schema).parquet(folder)
