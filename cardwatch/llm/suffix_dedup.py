@@ -130,10 +130,10 @@ def phrase_segments(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     def start() -> Callable:
         suffixes = Suffixes()
 
-        def each(doc_id, text, phrases):
+        def each(doc_id, text, at, n):
             text = text.encode()
             suffixes.read(text)
-            at, n = np.array(sorted((p["at"], p["n"]) for p in phrases)).T
+            at, n = np.array(at), np.array(n)
             at, n, triple = suffixes.segments(np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()))
             content = [text[a:e] for a, e in zip(at.tolist(), (at + n + MIN_BYTES - 1).tolist(), strict=True)]
             return doc_id, at.tolist(), n.tolist(), triple.view(np.int64).tolist(), suffixes.name(at, n), content
@@ -144,7 +144,9 @@ def phrase_segments(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         "doc_id bigint, at array<int>, n array<int>, triple array<bigint>, segment array<bigint>,"
         " content array<binary>"
     )
-    by_document = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("phrases"))
+    by_document = phrases.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("phrases")).select(
+        "doc_id", "phrases.at", "phrases.n"
+    )
     return map_texts(texts.join(by_document, "doc_id"), schema, start).select(
         "doc_id", F.inline(F.arrays_zip("at", "n", "triple", "segment", "content"))
     )
@@ -188,15 +190,15 @@ def earlier_suffixes(segments: DataFrame) -> DataFrame:
 
 
 def repeated_suffixes(docs: DataFrame) -> DataFrame:
-    """doc_id and runs (at, n, offsets): the places from which 50 bytes also start in a
-    document with a smaller doc_id. Without offsets, all n places from `at` on do."""
+    """doc_id and the arrays at and n: from each of the n places from `at` on, 50 bytes start
+    that also start in a document with a smaller doc_id."""
     texts = _texts(docs).where("doc_id is not null")
     several = materialize(
         sampled_triples(texts).groupBy("triple").agg(F.count("*").alias("n")).where("n > 1").select("triple"),
         "repeated_triples",
     )
     repeated = materialize(
-        sampled_triples(texts).join(several, "triple", "left_semi").groupBy("doc_id").agg(
+        sampled_triples(texts).join(several.hint("shuffle_hash"), "triple", "left_semi").groupBy("doc_id").agg(
             F.collect_list("triple").alias("triples")
         ),
         "repeated_triples_by_document",
@@ -218,14 +220,15 @@ def repeated_suffixes(docs: DataFrame) -> DataFrame:
         "repeated_segments",
     )
     later = F.col("doc_id") > F.col("first_doc")
+    whole = F.array(F.struct("at", "n"))
+    single = F.transform("offsets", lambda offset: F.struct((F.col("at") + offset).cast("int").alias("at"), F.lit(1).alias("n")))
     in_first = segments.drop("content").join(found, ["triple", "segment"]).where(
         later | F.col("offsets").isNotNull()
-    ).select("doc_id", "at", "n", F.when(~later, F.col("offsets")).alias("offsets"))
-    in_later = known.where(later).select("doc_id", "at", "n", F.lit(None).cast("array<int>").alias("offsets"))
+    ).select("doc_id", F.when(later, whole).otherwise(single).alias("runs"))
     runs = materialize(
-        in_first.unionByName(in_later).groupBy("doc_id").agg(
-            F.collect_list(F.struct("at", "n", "offsets")).alias("runs")
-        ),
+        in_first.unionByName(known.where(later).select("doc_id", whole.alias("runs"))).groupBy("doc_id").agg(
+            F.flatten(F.collect_list("runs")).alias("runs")
+        ).select("doc_id", "runs.at", "runs.n"),
         "repeated_suffixes",
     )
     discard(phrases, firsts, segments, earlier, found)
@@ -236,17 +239,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-def removed_spans(size: int, runs: list[dict]) -> np.ndarray:
+def removed_spans(size: int, at: list[int], n: list[int]) -> np.ndarray:
     """Start and end of the maximal removed runs of bytes, as rows."""
-    change = np.zeros(size + 1, np.int32)
-    for run in runs:
-        places = [run["at"] + o for o in run["offsets"]] if run["offsets"] is not None else None
-        if places is None:
-            change[run["at"]] += 1
-            change[run["at"] + run["n"] + MIN_BYTES - 1] -= 1
-        else:
-            np.add.at(change, places, 1)
-            np.subtract.at(change, np.add(places, MIN_BYTES), 1)
+    at, n = np.array(at, np.int64), np.array(n, np.int64)
+    change = np.bincount(at, minlength=size + 1) - np.bincount(at + n + MIN_BYTES - 1, minlength=size + 1)
     removed = np.cumsum(change[:-1]) > 0
     return np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
 
@@ -254,9 +250,9 @@ def removed_spans(size: int, runs: list[dict]) -> np.ndarray:
 def _mapped(docs: DataFrame, schema: str, finish: Callable) -> DataFrame:
     runs = repeated_suffixes(docs)
 
-    def each(doc_id, text, runs):
+    def each(doc_id, text, at, n):
         text = (text or "").encode()
-        spans = removed_spans(len(text), runs or [])
+        spans = removed_spans(len(text), at or [], n or [])
         at, kept = 0, []
         for start, end in spans.tolist():
             kept.append(text[at:start])
