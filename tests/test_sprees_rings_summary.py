@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, rings, star
@@ -139,3 +140,5 @@ def test_daily_summary_changes_only_what_new_records_touch(spark, tmp_path):
     # Records that arrive again change nothing.
     third = jobs.refresh_daily_fraud_summary(spark, clean.where(middle), str(tmp_path / "two"), 3)
     assert {tuple(r)[:-1]: r["last_run"] for r in third.collect()} == rows
+    with pytest.raises(ValueError, match="run 4"):
+        jobs.refresh_daily_fraud_summary(spark, clean, str(tmp_path / "two"), 5)
