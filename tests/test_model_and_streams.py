@@ -4,6 +4,8 @@ import os
 import tempfile
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cardwatch.operators import model as fraud_model
@@ -164,3 +166,27 @@ def test_training_rows_are_bounded_and_laid_out_alike_everywhere(spark):
     assert bounded.count() == 300 and bounded.rdd.getNumPartitions() == 1
     again = fraud_model.sized_for_training(spark.range(1000), max_rows=300)
     assert sorted(bounded.collect()) == sorted(again.collect())
+
+
+def labelled_vectors(spark, n):
+    rows = [(Vectors.dense(i % 7, i % 11, i), float(i % 7 < 3 or i % 11 == 5)) for i in range(n)]
+    return spark.createDataFrame(rows, ["features", "label"]).repartition(1)
+
+
+def test_forest_on_many_rows_is_fitted_in_parts_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(fraud_model, "ROWS_FITTED_AT_ONCE", 50)
+    monkeypatch.setattr(fraud_model, "TREES_PER_PART", 4)
+    fitted = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: fitted.append(self.getNumTrees()) or fit(self, rows))
+    vectors = labelled_vectors(spark, 200)
+    small, large = fraud_model.fit_forests(RandomForestClassifier(maxDepth=6, seed=42), vectors, [6, 10])
+    assert sorted(fitted) == [2, 4, 4]
+    assert [small.getNumTrees, large.getNumTrees] == [6, 10]
+    trees = [t.toDebugString.split("\n", 1)[1] for t in large.trees]
+    assert [t.toDebugString.split("\n", 1)[1] for t in small.trees] == trees[:6]
+    assert trees[:4] != trees[4:8]
+    path = os.path.join(scratch(), "forest")
+    large.write().save(path)
+    rows = RandomForestClassificationModel.load(path).transform(vectors).select("label", "prediction").collect()
+    assert sum(r["label"] == r["prediction"] for r in rows) > 190
