@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cardwatch.operators import model as fraud_model
+from cardwatch.operators import tuning
 from cardwatch.plans import feed, streams, training
 from cardwatch.sources import feed as feed_source
 from cardwatch.streaming import jobs
@@ -190,3 +191,12 @@ def test_forest_on_many_rows_is_fitted_in_parts_side_by_side(spark, monkeypatch)
     large.write().save(path)
     rows = RandomForestClassificationModel.load(path).transform(vectors).select("label", "prediction").collect()
     assert sum(r["label"] == r["prediction"] for r in rows) > 190
+
+
+def test_grid_search_scores_every_point_on_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(fraud_model, "ROWS_FITTED_AT_ONCE", 50)
+    train, _ = training.split_model_inputs(spark, data_dir("sf0.1"))
+    grid = {"num_trees": [4, 6], "max_depth": [3, None], "min_split": [2, 5], "min_leaf": [2], "feature_subset": ["auto", "sqrt"]}
+    rows = tuning.tune_forest(train, train, grid).collect()
+    assert len(rows) == 16 and sum(r["is_best"] for r in rows) == 1
+    assert all(r["val_f1"] > 0.5 for r in rows)
