@@ -13,14 +13,18 @@ bytes. The rule here is a cover: of the 27 triples of 8-byte words that start in
    document that has them.
 
 Only whole strings of 50 bytes matter, so suffixes are never ordered beyond them.
+
+Triples and suffixes far outnumber documents. They are dealt by hash into buckets, as arrays
+of many at once, and each bucket is sorted by itself.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +36,8 @@ MIN_BYTES = 50
 TRIPLE = 3 * 8
 COVER = MIN_BYTES - TRIPLE + 1
 CUT_MASK = 3
+# About as many hashes are sorted at once.
+HASHES_PER_BUCKET = 500_000
 
 
 def sliding(values: np.ndarray, size: int, pick: Callable) -> np.ndarray:
@@ -93,17 +99,56 @@ class Suffixes:
         return mix(self.hashes.of(at, at + n + MIN_BYTES - 1) + n.astype(U64)).view(np.int64).tolist()
 
 
-def sampled_triples(texts: DataFrame) -> DataFrame:
-    """doc_id and each different sampled triple of its text."""
-    def start() -> Callable:
-        suffixes = Suffixes()
-        return lambda doc_id, text: (
-            doc_id, suffixes.sampled().view(np.int64).tolist() if suffixes.read((text or "").encode()) else []
-        )
+def dealt(hashes: np.ndarray, buckets: int, **values: np.ndarray) -> pa.RecordBatch:
+    """A row per bucket that has any of the hashes: its number, the hashes, and their values side by side."""
+    bucket = (hashes % U64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    sizes = np.bincount(bucket, minlength=buckets)
+    filled = np.flatnonzero(sizes)
+    ends = np.append(0, np.cumsum(sizes[filled])).astype(np.int32)
+    arrays = {"hashes": hashes.view(np.int64), **values}
+    return pa.RecordBatch.from_pydict(
+        {"bucket": filled.astype(np.int32)} | {k: pa.ListArray.from_arrays(ends, v[order]) for k, v in arrays.items()}
+    )
+
 
-    return map_texts(texts, "doc_id bigint, triples array<bigint>", start).select(
-        "doc_id", F.explode("triples").alias("triple")
+def sorted_bucket(bucket: pa.Table, *values: str) -> tuple[np.ndarray, ...]:
+    """The hashes of a bucket in order, and their values."""
+    hashes, *others = (
+        np.concatenate([chunk.flatten().to_numpy() for chunk in bucket.column(name).chunks]) for name in ("hashes", *values)
     )
+    order = np.argsort(hashes)
+    return hashes[order], *(other[order] for other in others)
+
+
+def sampled_triples(texts: DataFrame, buckets: int) -> DataFrame:
+    """The different sampled triples of each text, as `dealt` with doc_ids."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suffixes = Suffixes()
+        none = np.empty(0, U64)
+        for batch in batches:
+            found = [
+                suffixes.sampled() if suffixes.read((text.as_py() or "").encode()) else none for text in batch.column("text")
+            ]
+            sizes = np.array([len(triples) for triples in found], np.int64)
+            doc_ids = np.repeat(batch.column("doc_id").to_numpy(), sizes)
+            yield dealt(np.concatenate([none, *found]), buckets, doc_ids=doc_ids)
+
+    return texts.mapInArrow(sample, "bucket int, hashes array<bigint>, doc_ids array<bigint>")
+
+
+def repeated_triples(texts: DataFrame) -> DataFrame:
+    """doc_id and each different sampled triple of its text that another text has too."""
+    def repeated(bucket: pa.Table) -> pa.Table:
+        triples, doc_ids = sorted_bucket(bucket, "doc_ids")
+        same = triples[1:] == triples[:-1]
+        several = np.append(same, False) | np.append(False, same)
+        return pa.table({"doc_id": doc_ids[several], "triple": triples[several]})
+
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A text has about one sampled triple in COVER / 2 bytes.
+    buckets = 1 + 2 * size // COVER // HASHES_PER_BUCKET
+    return sampled_triples(texts, buckets).groupBy("bucket").applyInArrow(repeated, "doc_id bigint, triple bigint")
 
 
 def repeated_phrases(texts: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -153,7 +198,7 @@ def phrase_segments(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def earlier_suffixes(segments: DataFrame) -> DataFrame:
-    """triple, segment and the offsets of suffixes that another segment has in a document
+    """segment and the offsets of suffixes that another segment has in a document
     before the segment's own first one."""
     shared = materialize(
         segments.groupBy("triple").agg(F.min("segment").alias("low"), F.max("segment").alias("high"))
@@ -163,29 +208,43 @@ def earlier_suffixes(segments: DataFrame) -> DataFrame:
     # Only triples with several different segments leave anything to compare.
     different = materialize(
         segments.join(shared, "triple", "left_semi").groupBy("triple", "segment").agg(
-            F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("content").alias("content")
+            F.min("doc_id").alias("first_doc"), F.first("content").alias("content")
         ),
         "different_segments",
     )
-    suffixes = different.select(
-        "triple", "segment", "first_doc", "content", F.explode(F.sequence(F.lit(1), "n")).alias("place")
-    ).select(
-        "triple", "segment", "first_doc", (F.col("place") - 1).alias("offset"),
-        F.xxhash64(F.expr(f"substring(content, place, {MIN_BYTES})")).alias("prefix"),
-    )
-    earliest = materialize(
-        suffixes.groupBy("triple", "prefix").agg(
-            F.min("first_doc").alias("earliest"), F.max("first_doc").alias("latest")
-        ).where("earliest < latest").drop("latest"),
-        "earliest_suffixes",
-    )
+    discard(shared)
+    size = different.agg(F.sum(F.octet_length("content") - (MIN_BYTES - 1))).first()[0] or 0
+    buckets = 1 + size // HASHES_PER_BUCKET
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = SubstringHashes()
+        for batch in batches:
+            contents = batch.column("content").to_pylist()
+            sizes = np.array([len(content) for content in contents], np.int64)
+            n = sizes - (MIN_BYTES - 1)
+            offsets = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            starts = np.repeat(np.cumsum(sizes) - sizes, n) + offsets
+            hashes.read(np.frombuffer(b"".join(contents), np.uint8))
+            yield dealt(
+                hashes.of(starts, starts + MIN_BYTES), buckets, offsets=offsets.astype(np.int32),
+                **{f"{c}s": np.repeat(batch.column(c).to_numpy(), n) for c in ("segment", "first_doc")},
+            )
+
+    def earlier(bucket: pa.Table) -> pa.Table:
+        prefixes, segments, docs, offsets = sorted_bucket(bucket, "segments", "first_docs", "offsets")
+        starts = np.flatnonzero(np.append(True, prefixes[1:] != prefixes[:-1]))
+        earliest = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs))))
+        found = earliest < docs
+        return pa.table({"segment": segments[found], "offset": offsets[found]})
+
     found = materialize(
-        suffixes.join(earliest, ["triple", "prefix"]).where("earliest < first_doc").groupBy("triple", "segment").agg(
-            F.collect_set("offset").alias("offsets")
-        ),
+        different.select("segment", "first_doc", "content").mapInArrow(
+            suffixes, "bucket int, hashes array<bigint>, offsets array<int>, segments array<bigint>, first_docs array<bigint>"
+        ).groupBy("bucket").applyInArrow(earlier, "segment bigint, offset int")
+        .groupBy("segment").agg(F.collect_set("offset").alias("offsets")),
         "earlier_suffixes",
     )
-    discard(shared, different, earliest)
+    discard(different)
     return found
 
 
@@ -193,17 +252,10 @@ def repeated_suffixes(docs: DataFrame) -> DataFrame:
     """doc_id and the arrays at and n: from each of the n places from `at` on, 50 bytes start
     that also start in a document with a smaller doc_id."""
     texts = _texts(docs).where("doc_id is not null")
-    several = materialize(
-        sampled_triples(texts).groupBy("triple").agg(F.count("*").alias("n")).where("n > 1").select("triple"),
-        "repeated_triples",
-    )
     repeated = materialize(
-        sampled_triples(texts).join(several.hint("shuffle_hash"), "triple", "left_semi").groupBy("doc_id").agg(
-            F.collect_list("triple").alias("triples")
-        ),
+        repeated_triples(texts).groupBy("doc_id").agg(F.collect_list("triple").alias("triples")),
         "repeated_triples_by_document",
     )
-    discard(several)
     phrases = materialize(repeated_phrases(texts, repeated), "phrases")
     discard(repeated)
     firsts = materialize(
@@ -215,7 +267,7 @@ def repeated_suffixes(docs: DataFrame) -> DataFrame:
     found = materialize(
         segments.groupBy("triple", "segment").agg(
             F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-        ).join(earlier, ["triple", "segment"], "left")
+        ).join(earlier, "segment", "left")
         .where("offsets is not null or first_doc < last_doc").drop("last_doc"),
         "repeated_segments",
     )
