@@ -5,9 +5,11 @@ import tempfile
 
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from cardwatch.operators import forest_scores
 from cardwatch.operators import model as fraud_model
 from cardwatch.operators import tuning
 from cardwatch.plans import feed, streams, training
@@ -193,6 +195,27 @@ def test_forest_on_many_rows_is_fitted_in_parts_side_by_side(spark, monkeypatch)
     assert sum(r["label"] == r["prediction"] for r in rows) > 190
 
 
+def test_batched_forest_scores_equal_row_by_row_ones(spark, monkeypatch):
+    forest = RandomForestClassifier(numTrees=12, maxDepth=12, seed=42).fit(labelled_vectors(spark, 300))
+    rows = [(Vectors.dense(i % 7 + 0.5, float("nan") if i % 5 == 0 else i % 11, i * 1.0),) for i in range(350)]
+    rows = spark.createDataFrame(rows, ["features"]).repartition(3)
+    monkeypatch.setattr(forest_scores, "BLOCK", 32)
+    ours = rows.select("features", forest_scores.probability_of_one(forest, F.col("features")).alias("p")).collect()
+    monkeypatch.undo()
+    theirs = forest.transform(rows).select("features", vector_to_array("probability")[1].alias("p")).collect()
+    assert {str(r["features"]): r["p"] for r in ours} == {str(r["features"]): r["p"] for r in theirs}
+    assert len({r["p"] for r in ours}) > 5
+
+
+def test_scoring_a_batch_does_not_walk_the_forest_row_by_row(spark, monkeypatch):
+    train, test = training.split_model_inputs(spark, data_dir("sf0.001"))
+    model = fraud_model.train_model(train, **SMALL_FOREST)
+    wanted = model.transform(test).select("transaction_id", vector_to_array("probability")[1].alias("p")).collect()
+    monkeypatch.setattr(RandomForestClassificationModel, "_transform", None)
+    scored = fraud_model.predict_fraud(model, test).select("transaction_id", "probability_fraud").collect()
+    assert sorted(map(tuple, scored)) == sorted(map(tuple, wanted))
+
+
 def test_grid_search_scores_every_point_on_many_rows(spark, monkeypatch):
     monkeypatch.setattr(fraud_model, "ROWS_FITTED_AT_ONCE", 50)
     train, _ = training.split_model_inputs(spark, data_dir("sf0.1"))
