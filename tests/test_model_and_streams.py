@@ -216,6 +216,18 @@ def test_scoring_a_batch_does_not_walk_the_forest_row_by_row(spark, monkeypatch)
     assert sorted(map(tuple, scored)) == sorted(map(tuple, wanted))
 
 
+def test_deep_trees_keep_the_place_of_each_row_between_levels(spark, monkeypatch):
+    monkeypatch.setattr(fraud_model, "ROWS_FITTED_AT_ONCE", 50)
+    kept = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: kept.append(self.getCacheNodeIds()) or fit(self, rows))
+    forest, vectors = RandomForestClassifier(maxDepth=12, seed=42), labelled_vectors(spark, 200)
+    [fitted] = fraud_model.fit_forests(forest, vectors, [5])
+    assert kept == [True]
+    plain = fit(forest.copy({forest.numTrees: 5}), vectors)
+    assert [t.toDebugString.split("\n", 1)[1] for t in fitted.trees] == [t.toDebugString.split("\n", 1)[1] for t in plain.trees]
+
+
 def test_grid_search_scores_every_point_on_many_rows(spark, monkeypatch):
     monkeypatch.setattr(fraud_model, "ROWS_FITTED_AT_ONCE", 50)
     train, _ = training.split_model_inputs(spark, data_dir("sf0.1"))
