@@ -186,3 +186,21 @@ def test_bootstrap_returns_rows_unchanged(spark):
     key = F.struct("k", F.coalesce(F.col("x").cast("string"), F.lit("null")), F.coalesce("s", F.lit("null")))
     assert drawn.count() == 50
     assert {tuple(r[0]) for r in drawn.select(key).collect()} <= {tuple(r[0]) for r in rows.select(key).collect()}
+
+
+@pytest.mark.parametrize("fraud_is_rare", [True, False])
+def test_draws_from_stored_hashes_are_those_from_whole_rows(spark, fraud_is_rare):
+    # With repeated rows and missing values.
+    rows = [(f"T{i % 70}", None if i % 5 == 0 else f"n{i % 7}", (i % 70 % 3 == 0) == fraud_is_rare) for i in range(140)]
+    whole = spark.createDataFrame(rows, "transaction_id string, note string, fraud_flag boolean")
+    narrow = ordered.with_row_hashes(whole, sampling.SEED, sampling.DRAWS).drop("note")
+
+    def drawn(df):
+        split = sampling.split_train_test(df)
+        train = sampling.balance_classes(split.where("split = 'train'").drop("split"))
+        return [sorted(map(tuple, part.select("transaction_id", "fraud_flag").collect())) for part in (split.where("split = 'test'"), train)]
+
+    assert drawn(narrow) == drawn(whole)
+    # The hash is that of the separate columns.
+    flat = F.xxhash64(F.lit(7), F.lit("x"), *[p for c in whole.columns for p in (F.col(c), F.col(c).isNull())])
+    assert whole.where(flat != ordered.row_hash([F.col(c) for c in whole.columns], 7, "x")).isEmpty()
