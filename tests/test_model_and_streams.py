@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -207,6 +208,20 @@ def test_batched_forest_scores_equal_row_by_row_ones(spark, monkeypatch):
     assert len({r["p"] for r in ours}) > 5
 
 
+def test_a_tree_is_walked_with_one_number_per_node():
+    # Feature 1 above 5.0, and then feature 0 above 2.0.
+    nodes = {
+        "id": np.arange(5), "left": np.array([1, -1, 3, -1, -1]), "right": np.array([2, -1, 4, -1, -1]),
+        "feature": np.array([1, -1, 0, -1, -1]), "cut": np.zeros(5, np.int32),
+        "zeros": np.array([4.0, 3.0, 1.0, 0.0, 1.0]), "ones": np.array([4.0, 1.0, 3.0, 3.0, 0.0]),
+    }
+    tree = forest_scores.tree_of(nodes)
+    assert len(tree) == 3 and tree[0].dtype == np.int64
+    rows = np.array([[9.0, 5.0], [2.0, 5.1], [2.1, 6.0], [np.nan, np.nan]])
+    scores = forest_scores.block_scorer()([np.array([2.0]), np.array([5.0])], [tree], rows)
+    assert scores.tolist() == [0.25, 1.0, 0.0, 0.0]
+
+
 def test_scoring_a_batch_does_not_walk_the_forest_row_by_row(spark, monkeypatch):
     train, test = training.split_model_inputs(spark, data_dir("sf0.001"))
     model = fraud_model.train_model(train, **SMALL_FOREST)
